@@ -49,7 +49,8 @@ def safe_ratio(numerator: str | Column, denominator: str | Column) -> Column:
 def null_skipping_sum(columns: list[str | Column]) -> Column:
     """Row-wise sum that skips NULL and is NULL only when every input is."""
     cols = [col(c) for c in columns]
-    return reduce(lambda acc, c: F.coalesce(acc + c, acc, c), cols[1:], cols[0])
+    total = reduce(lambda acc, c: acc + F.coalesce(c, F.lit(0)), cols[1:], F.coalesce(cols[0], F.lit(0)))
+    return F.when(F.coalesce(*cols).isNotNull(), total)
 
 
 def decay_weight(hours: str | Column, half_life: float) -> Column:

@@ -30,7 +30,7 @@ def prefix_totals(
     descending when asked. Ties share a bucket, so they are never split.
     """
     key = -F.col(order_col) if descending else F.col(order_col)
-    base = df.withColumn("_key", key.cast("double"))
+    base = df.withColumn("_key", key)
     groups = list(group_cols)
     if not groups:
         base = base.withColumn("_g", F.lit(0))
