@@ -21,7 +21,8 @@ from pitlane.functions.frames import unpivot_structs
 from pitlane.operators.history import HOURS, sequence
 from pitlane.spec import DEFAULT_EVENT_SPEC, EventSpec
 
-H = F.col(HOURS)
+def _h() -> Column:
+    return F.col(HOURS)
 
 
 def _latest(fields: list[str], spec: EventSpec) -> Column:
@@ -35,8 +36,8 @@ def activity_summary(history: DataFrame, spec: EventSpec = DEFAULT_EVENT_SPEC) -
     """Event count, youngest and oldest age, active span and distinct active days."""
     agg = history.groupBy(spec.key).agg(
         F.count("*").alias("event_count"),
-        F.min(H).alias("event_recency_hours"),
-        F.max(H).alias("event_oldest_hours"),
+        F.min(_h()).alias("event_recency_hours"),
+        F.max(_h()).alias("event_oldest_hours"),
         F.size(F.collect_set(F.to_date(spec.event_time))).cast("long").alias("event_active_days"),
     )
     return agg.select(
@@ -124,9 +125,9 @@ def type_breakdown(history: DataFrame, spec: EventSpec = DEFAULT_EVENT_SPEC) ->
     totals = history.groupBy(spec.key).agg(F.count("*").alias("_total"))
     per = history.where(F.col(spec.event_type).isNotNull()).groupBy(spec.key, spec.event_type).agg(
         F.count("*").alias("event_count"),
-        F.min(H).alias("recency_hours"),
+        F.min(_h()).alias("recency_hours"),
         F.avg(spec.price).alias("price_mean"),
-        *[n_if(H <= 24 * d).cast("long").alias(f"count_{d}d") for d in spec.day_windows],
+        *[n_if(_h() <= 24 * d).cast("long").alias(f"count_{d}d") for d in spec.day_windows],
     )
     return per.join(totals, spec.key).select(
         spec.key,
@@ -143,7 +144,7 @@ def context_breakdown(history: DataFrame, spec: EventSpec = DEFAULT_EVENT_SPEC)
     """Per (lead, context): count, share of all history and recency."""
     totals = history.groupBy(spec.key).agg(F.count("*").alias("_total"))
     per = history.where(F.col(spec.context).isNotNull()).groupBy(spec.key, spec.context).agg(
-        F.count("*").alias("event_count"), F.min(H).alias("recency_hours")
+        F.count("*").alias("event_count"), F.min(_h()).alias("recency_hours")
     )
     return per.join(totals, spec.key).select(
         spec.key,
@@ -156,7 +157,7 @@ def context_breakdown(history: DataFrame, spec: EventSpec = DEFAULT_EVENT_SPEC)
 
 def hour_window_counts(history: DataFrame, spec: EventSpec = DEFAULT_EVENT_SPEC) -> DataFrame:
     """Per (lead, type or '*', window): rows with h <= W; only non-zero counts."""
-    counts = [n_if(H <= w).cast("long").alias(f"_w{w}") for w in spec.hour_windows]
+    counts = [n_if(_h() <= w).cast("long").alias(f"_w{w}") for w in spec.hour_windows]
     total = history.groupBy(spec.key).agg(*counts).withColumn(spec.event_type, F.lit("*"))
     per_type = history.where(F.col(spec.event_type).isNotNull()).groupBy(spec.key, spec.event_type).agg(*counts)
     both = total.unionByName(per_type)
@@ -169,8 +170,8 @@ def hour_window_counts(history: DataFrame, spec: EventSpec = DEFAULT_EVENT_SPEC)
 
 
 def decayed_activity(history: DataFrame, spec: EventSpec = DEFAULT_EVENT_SPEC) -> DataFrame:
-    """Per (lead, scope, value, half-life): sum of 2^(-h/H) over the group's rows."""
-    sums = [F.sum(decay_weight(H, hl)).alias(f"_d{hl}") for hl in spec.half_lives]
+    """Per (lead, scope, value, half-life): sum of 2^(-h/_h()) over the group's rows."""
+    sums = [F.sum(decay_weight(_h(), hl)).alias(f"_d{hl}") for hl in spec.half_lives]
     scopes = [
         history.groupBy(spec.key).agg(*sums).select(spec.key, F.lit("all").alias("scope"), F.lit("*").alias("value"), *[f"_d{hl}" for hl in spec.half_lives]),
         history.where(F.col(spec.event_type).isNotNull())
@@ -198,7 +199,7 @@ def type_context_cross(history: DataFrame, spec: EventSpec = DEFAULT_EVENT_SPEC)
             F.coalesce(F.col(spec.event_type), F.lit(S.NULL_SIDE_TEXT)).alias("pair_type"),
             F.coalesce(F.col(spec.context), F.lit(S.NULL_SIDE_TEXT)).alias("pair_ctx"),
         )
-        .agg(F.count("*").alias("event_count"), F.min(H).alias("recency_hours"))
+        .agg(F.count("*").alias("event_count"), F.min(_h()).alias("recency_hours"))
     )
 
 
@@ -250,7 +251,7 @@ def recent_events(history: DataFrame, spec: EventSpec = DEFAULT_EVENT_SPEC) -> D
         spec.event_type,
         spec.context,
         slot_text(spec.slot).alias("src"),
-        H.alias("recency_hours"),
+        _h().alias("recency_hours"),
         F.col(spec.price).alias("price"),
     )
 
@@ -368,15 +369,15 @@ def wide_event_features(
     price = F.col(spec.price)
 
     weighted = history.select(
-        "*", *[decay_weight(H, hl).alias(f"_w{hl}") for hl in spec.half_lives], pair_text(spec).alias("_pair")
+        "*", *[decay_weight(_h(), hl).alias(f"_w{hl}") for hl in spec.half_lives], pair_text(spec).alias("_pair")
     )
     aggs: dict[str, Column] = {
         "event_count": F.count("*"),
         "event_type_nunique": F.size(F.collect_set(et)).cast("long"),
         "event_ctx_nunique": F.size(F.collect_set(cx)).cast("long"),
         "event_src_nunique": F.size(F.collect_set(spec.slot)).cast("long"),
-        "event_recency_hours": F.min(H),
-        "event_oldest_hours": F.max(H),
+        "event_recency_hours": F.min(_h()),
+        "event_oldest_hours": F.max(_h()),
         "event_active_days": F.size(F.collect_set(F.to_date(spec.event_time))).cast("long"),
         "_last": _latest([spec.event_type, spec.context, spec.slot, spec.price], spec),
     }
@@ -388,18 +389,18 @@ def wide_event_features(
     for t in types:
         is_t = et == F.lit(t)
         aggs[f"event_{t}_count"] = n_if(is_t)
-        aggs[f"event_{t}_recency_hours"] = F.min(F.when(is_t, H))
+        aggs[f"event_{t}_recency_hours"] = F.min(F.when(is_t, _h()))
         aggs[f"event_{t}_price_mean"] = F.avg(F.when(is_t, price))
         for d in spec.day_windows:
-            aggs[f"event_{t}_{d}d"] = n_if(is_t & (H <= 24 * d))
+            aggs[f"event_{t}_{d}d"] = n_if(is_t & (_h() <= 24 * d))
     for c in ctxs:
         is_c = cx == F.lit(c)
         aggs[f"event_ctx_{c}_count"] = n_if(is_c)
-        aggs[f"event_ctx_{c}_recency_hours"] = F.min(F.when(is_c, H))
+        aggs[f"event_ctx_{c}_recency_hours"] = F.min(F.when(is_c, _h()))
     for w in spec.hour_windows:
-        aggs[f"event_count_{w}h"] = n_if(H <= w)
+        aggs[f"event_count_{w}h"] = n_if(_h() <= w)
         for t in types:
-            aggs[f"event_{t}_{w}h"] = n_if((et == F.lit(t)) & (H <= w))
+            aggs[f"event_{t}_{w}h"] = n_if((et == F.lit(t)) & (_h() <= w))
     for hl in spec.half_lives:
         wcol = F.col(f"_w{hl}")
         aggs[f"event_decay_{hl}h"] = F.sum(wcol)
@@ -411,7 +412,7 @@ def wide_event_features(
         safe = p.replace("__", "_ctx_")
         is_p = F.col("_pair") == F.lit(p)
         aggs[f"event_cross_{safe}_count"] = n_if(is_p)
-        aggs[f"event_cross_{safe}_recency_hours"] = F.min(F.when(is_p, H))
+        aggs[f"event_cross_{safe}_recency_hours"] = F.min(F.when(is_p, _h()))
     main = weighted.groupBy(spec.key).agg(*[e.alias(n) for n, e in aggs.items()])
 
     seq = sequence(history, spec, carry=(spec.event_type,))
@@ -429,7 +430,7 @@ def wide_event_features(
         seq_aggs[f"event_lag{i}_type"] = F.max(F.when(at, et))
         seq_aggs[f"event_lag{i}_ctx"] = F.max(F.when(at, cx))
         seq_aggs[f"event_lag{i}_src"] = F.max(F.when(at, slot_text(spec.slot)))
-        seq_aggs[f"event_lag{i}_recency_hours"] = F.max(F.when(at, H))
+        seq_aggs[f"event_lag{i}_recency_hours"] = F.max(F.when(at, _h()))
         seq_aggs[f"event_lag{i}_price"] = F.max(F.when(at, price))
     trans_text = F.when(prev.isNotNull() & et.isNotNull(), F.concat(prev, F.lit("__"), et))
     for tr in transitions:

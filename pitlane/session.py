@@ -48,25 +48,27 @@ def local_session(app: str = "pitlane", cores: int = 8, shuffle_partitions: int
     return configure(spark)
 
 
+_LOCAL_ROOTS: dict[int, str] = {}
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and job state.
 
-    Read from ``spark.checkpoint.dir``. When it is unset on a local session a
-    private folder is created and registered; a cluster session without it is
-    an error, since a machine-local folder would be lost with its executor.
+    Read from ``spark.checkpoint.dir`` of the running context. When it is
+    unset on a local session a private folder is created once per context
+    and registered; a cluster session without it is an error, since a
+    machine-local folder would be lost with its executor.
     """
-    root = spark.conf.get(CHECKPOINT_KEY, None)
+    sc = spark.sparkContext
+    root = sc.getConf().get(CHECKPOINT_KEY, None) or _LOCAL_ROOTS.get(id(sc))
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if root:
-        return root.rstrip("/")
-    master = spark.sparkContext.master
-    if not master.startswith("local"):
-        raise ValueError(f"{CHECKPOINT_KEY} must name a shared folder on a cluster")
-    root = tempfile.mkdtemp(prefix="pitlane-")
-    spark.conf.set(CHECKPOINT_KEY, root)
-    spark.sparkContext.setCheckpointDir(root)
-    return root
+        if not sc.master.startswith("local"):
+            raise ValueError(f"{CHECKPOINT_KEY} must name a shared folder on a cluster")
+        root = tempfile.mkdtemp(prefix="pitlane-")
+        _LOCAL_ROOTS[id(sc)] = root
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(root)
+    return root.rstrip("/")
 
 
 def job_dir(spark: SparkSession, job: str, run_id: str | None = None) -> str:
@@ -88,6 +90,4 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     Uses ``checkpoint()``, which writes below the shared checkpoint folder.
     """
     checkpoint_root(df.sparkSession)
-    if not df.sparkSession.sparkContext.getCheckpointDir():
-        df.sparkSession.sparkContext.setCheckpointDir(checkpoint_root(df.sparkSession))
     return df.checkpoint(eager=True)
