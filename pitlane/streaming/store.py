@@ -1,0 +1,119 @@
+"""A keyed table merged batch by batch, with committed progress.
+
+The store lives in one folder on shared storage:
+
+- ``state/v=<batch>``: the whole keyed table as of that batch;
+- ``ledger/batch=<batch>``: ids of the rows each batch counted, so a copy
+  of an already counted row, in any later batch, is counted nowhere;
+- ``commits/<batch>``: an empty marker written last. A batch is visible
+  only once its marker exists.
+
+A batch whose id is already committed is skipped, so a replay after a
+restart changes nothing; a batch interrupted before its marker is redone
+from scratch, its partial output overwritten. Values kept per key must merge
+associatively (sums, minima, maxima), so merging the rows of new ids into
+the stored table gives the same table for any cut into batches.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+MERGES = {
+    "sum": lambda a, b: F.coalesce(a, F.lit(0)) + F.coalesce(b, F.lit(0)),
+    "min": lambda a, b: F.least(a, b),
+    "max": lambda a, b: F.greatest(a, b),
+}
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    hpath, fs = _fs(spark, path)
+    return fs.exists(hpath)
+
+
+def is_dir(spark: SparkSession, path: str) -> bool:
+    hpath, fs = _fs(spark, path)
+    return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
+
+
+def list_names(spark: SparkSession, path: str) -> list[str]:
+    hpath, fs = _fs(spark, path)
+    if not fs.exists(hpath):
+        return []
+    return [s.getPath().getName() for s in fs.listStatus(hpath)]
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    hpath, fs = _fs(spark, path)
+    fs.create(hpath, True).close()
+
+
+@dataclass
+class KeyedStore:
+    """Associatively merged per-key values, kept as committed versions."""
+
+    spark: SparkSession
+    path: str
+    key: list[str]
+    merges: dict[str, str]
+    id_column: str
+
+    def committed(self) -> list[int]:
+        return sorted(int(n) for n in list_names(self.spark, f"{self.path}/commits") if n.isdigit())
+
+    def latest(self) -> int | None:
+        done = self.committed()
+        return done[-1] if done else None
+
+    def read(self) -> DataFrame | None:
+        """The table as of the latest committed batch, or None before the first."""
+        last = self.latest()
+        if last is None:
+            return None
+        return self.spark.read.parquet(f"{self.path}/state/v={last}")
+
+    def _ledger(self) -> DataFrame | None:
+        done = self.committed()
+        if not done:
+            return None
+        paths = [f"{self.path}/ledger/batch={b}" for b in done]
+        return self.spark.read.parquet(*paths)
+
+    def merge(self, batch_id: int, rows: DataFrame, partials) -> bool:
+        """Merge one batch; returns False when the batch was already committed.
+
+        ``rows`` carries ``id_column`` and the key; ids already in the ledger
+        and repeats within the batch are dropped, then ``partials`` turns the
+        remaining rows into one row per key with the merged value columns.
+        """
+        if batch_id in set(self.committed()):
+            return False
+        rows = rows.dropDuplicates([self.id_column])
+        ledger = self._ledger()
+        if ledger is not None:
+            rows = rows.join(ledger, self.id_column, "left_anti")
+        fresh = rows.persist()
+        fresh.select(self.id_column).write.mode("overwrite").parquet(f"{self.path}/ledger/batch={batch_id}")
+        new = partials(fresh)
+        old = self.read()
+        if old is None:
+            table = new
+        else:
+            joined = old.alias("o").join(new.alias("n"), self.key, "full_outer")
+            table = joined.select(
+                *self.key,
+                *[MERGES[how](F.col(f"o.{c}"), F.col(f"n.{c}")).alias(c) for c, how in self.merges.items()],
+            )
+        table.write.mode("overwrite").parquet(f"{self.path}/state/v={batch_id}")
+        fresh.unpersist()
+        touch(self.spark, f"{self.path}/commits/{batch_id}")
+        return True
