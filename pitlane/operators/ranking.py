@@ -35,11 +35,14 @@ def prefix_totals(
     if not groups:
         base = base.withColumn("_g", F.lit(0))
         groups = ["_g"]
-    fractions = [i / n_buckets for i in range(1, n_buckets)]
-    bounds = base.groupBy(*groups).agg(F.percentile_approx("_key", fractions, 10_000).alias("_bounds"))
-    bucketed = base.join(bounds, groups).withColumn(
-        "_b", F.size(F.filter("_bounds", lambda b: b < F.col("_key")))
-    ).drop("_bounds")
+    if n_buckets > 1:
+        fractions = [i / n_buckets for i in range(1, n_buckets)]
+        bounds = base.groupBy(*groups).agg(F.percentile_approx("_key", fractions, 10_000).alias("_bounds"))
+        bucketed = base.join(bounds, groups).withColumn(
+            "_b", F.coalesce(F.size(F.filter("_bounds", lambda b: b < F.col("_key"))), F.lit(0))
+        ).drop("_bounds")
+    else:
+        bucketed = base.withColumn("_b", F.lit(0))
     per_bucket = bucketed.groupBy(*groups, "_b").agg(*[F.sum(v).alias(f"_bt_{v}") for v in value_cols])
     wb = Window.partitionBy(*groups).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     per_bucket = per_bucket.select(
