@@ -127,7 +127,7 @@ class BoostingSpec:
     step_size: float = 0.035
     max_depth: int = 7
     subsampling_rate: float = 0.8
-    max_bins: int = 64
+    max_bins: int = 32
     seeds: tuple[int, ...] = SEEDS
     extra: dict = field(default_factory=dict)
 
