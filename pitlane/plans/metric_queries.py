@@ -15,7 +15,7 @@ from pitlane.functions.frames import attach_scalar
 from pitlane.operators import checks, splits
 from pitlane.operators.metrics import average_precision, daily_average_precision
 from pitlane.operators.ranking import blend_ranks, within_group_rank
-from pitlane.session import job_dir
+from pitlane.session import cut_lineage, job_dir
 from pitlane.sources import sinks, tables
 
 # DuckDB form of the within-group percentile rank of a score column.
@@ -200,6 +200,9 @@ def fold_report_given_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     blend = ranked.groupBy("fold", "lead_id", "assignment_date").agg(
         F.round(F.sum("pct_rank") / F.lit(float(len(S.SEEDS))), 12).alias("blend"), F.max("target").alias("target")
     )
+    # One row per (fold, lead), read by both metrics: written once so the
+    # ranking plan is not rerun by each of them.
+    blend = cut_lineage(blend)
     per_day = daily_average_precision(blend, "assignment_date", "target", "blend", extra_groups=["fold"])
     daily = per_day.groupBy("fold").agg(
         F.count("*").alias("n_days"), F.first("daily_mean").alias("daily_ap"), F.sum("n_rows").alias("n_valid")
