@@ -24,6 +24,11 @@ def feature_store_upsert(spark: SparkSession, data_dir: str, n_slices: int = 6,
     return activity.upsert_by_arrival(spark, data_dir, n_slices=n_slices, run_id=run_id)
 
 
+def latest_score_merge(spark: SparkSession, data_dir: str, run_id: str | None = None) -> DataFrame:
+    """One current score per (lead, model): the latest logged row of each pair."""
+    return activity.merge_latest_scores(spark, data_dir, run_id=run_id)
+
+
 def streaming_lead_activity(spark: SparkSession, data_dir: str, run_id: str | None = None) -> DataFrame:
     """Per-lead count, recency and decayed activity kept by a Structured Streaming query."""
     return activity.stream_lead_activity(spark, data_dir, run_id=run_id)
@@ -41,6 +46,11 @@ SELECT lead_id, count(*)::BIGINT AS event_count, min(h) AS event_recency_hours,
 FROM hist GROUP BY lead_id
 """
 
+LATEST_SCORE_MERGE_SQL = """
+SELECT lead_id, model_seed, max_by(score, scored_at) AS score, max(scored_at) AS scored_at
+FROM model_scores GROUP BY lead_id, model_seed
+"""
+
 STREAMING_LEAD_ACTIVITY_SQL = HISTORY_SQL_PRELUDE + """
 SELECT lead_id, count(*)::BIGINT AS event_count, min(h) AS event_recency_hours,
        sum(pow(2.0, -h / 24.0)) AS event_decay_24h

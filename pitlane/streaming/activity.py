@@ -25,7 +25,7 @@ from pitlane.functions.columns import decay_weight, hours_between
 from pitlane.operators.history import lead_cutoffs, require_unique_leads, sized_for_join
 from pitlane.session import job_dir
 from pitlane.sources import tables
-from pitlane.streaming.store import KeyedStore, is_dir, list_names, touch
+from pitlane.streaming.store import KeyedStore, LatestStore, is_dir, list_names, touch
 
 ACTIVITY_MERGES = {
     "event_count": "sum",
@@ -252,3 +252,31 @@ def stream_cutoff_snapshots(
     if out is None:
         return spark.createDataFrame([], "lead_id string, seen_count bigint, seen_recency_hours double")
     return out.select("lead_id", "seen_count", "seen_recency_hours")
+
+
+def merge_latest_scores(
+    spark: SparkSession,
+    data_dir: str,
+    n_slices: int = 4,
+    run_id: str | None = None,
+    slice_ids: list[int] | None = None,
+) -> DataFrame:
+    """Upsert logged scores into a (lead, model) table holding each pair's latest score.
+
+    The log is taken in ``n_slices`` ranges of ``scored_at``, in the order of
+    ``slice_ids`` when given; leads unknown to the lead tables are kept.
+    """
+    scores = tables.read_declared(spark, data_dir, "model_scores")
+    store = LatestStore(spark, job_dir(spark, "latest_scores", run_id), ["lead_id", "model_seed"], "scored_at",
+                        ["score"])
+    lo, hi = scores.agg(F.min("scored_at"), F.max("scored_at")).first()
+    if lo is not None:
+        step = (hi - lo) / n_slices
+        edges = [lo + step * i for i in range(n_slices)] + [hi + dt.timedelta(microseconds=1)]
+        for i in slice_ids if slice_ids is not None else range(n_slices):
+            part = scores.where((F.col("scored_at") >= F.lit(edges[i])) & (F.col("scored_at") < F.lit(edges[i + 1])))
+            store.merge(i, part)
+    out = store.read()
+    if out is None:
+        return spark.createDataFrame([], "lead_id string, model_seed int, score double, scored_at timestamp_ntz")
+    return out.select("lead_id", "model_seed", "score", "scored_at")

@@ -2,11 +2,12 @@
 
 The store lives in one folder on shared storage:
 
-- ``state/v=<batch>``: the whole keyed table as of that batch;
+- ``state/s=<sequence>``: the whole keyed table after the batch committed
+  as number ``sequence``, so batches may come in any order;
 - ``ledger/batch=<batch>``: ids of the rows each batch counted, so a copy
   of an already counted row, in any later batch, is counted nowhere;
-- ``commits/<batch>``: an empty marker written last. A batch is visible
-  only once its marker exists.
+- ``commits/<sequence>_<batch>``: an empty marker written last. A batch
+  is visible only once its marker exists.
 
 A batch whose id is already committed is skipped, so a replay after a
 restart changes nothing; a batch interrupted before its marker is redone
@@ -57,6 +58,25 @@ def touch(spark: SparkSession, path: str) -> None:
     fs.create(hpath, True).close()
 
 
+def commit_log(spark: SparkSession, path: str) -> list[tuple[int, int]]:
+    """(sequence, batch id) of every committed batch, in commit order."""
+    out = []
+    for n in list_names(spark, f"{path}/commits"):
+        seq, _, batch = n.partition("_")
+        if seq.isdigit() and batch.lstrip("-").isdigit():
+            out.append((int(seq), int(batch)))
+    return sorted(out)
+
+
+def next_sequence(log: list[tuple[int, int]]) -> int:
+    return log[-1][0] + 1 if log else 0
+
+
+def read_latest(spark: SparkSession, path: str) -> DataFrame | None:
+    log = commit_log(spark, path)
+    return spark.read.parquet(f"{path}/state/s={log[-1][0]}") if log else None
+
+
 @dataclass
 class KeyedStore:
     """Associatively merged per-key values, kept as committed versions."""
@@ -68,18 +88,11 @@ class KeyedStore:
     id_column: str
 
     def committed(self) -> list[int]:
-        return sorted(int(n) for n in list_names(self.spark, f"{self.path}/commits") if n.isdigit())
-
-    def latest(self) -> int | None:
-        done = self.committed()
-        return done[-1] if done else None
+        return [b for _, b in commit_log(self.spark, self.path)]
 
     def read(self) -> DataFrame | None:
-        """The table as of the latest committed batch, or None before the first."""
-        last = self.latest()
-        if last is None:
-            return None
-        return self.spark.read.parquet(f"{self.path}/state/v={last}")
+        """The table as of the last committed batch, or None before the first."""
+        return read_latest(self.spark, self.path)
 
     def _ledger(self) -> DataFrame | None:
         done = self.committed()
@@ -95,8 +108,10 @@ class KeyedStore:
         and repeats within the batch are dropped, then ``partials`` turns the
         remaining rows into one row per key with the merged value columns.
         """
-        if batch_id in set(self.committed()):
+        log = commit_log(self.spark, self.path)
+        if batch_id in {b for _, b in log}:
             return False
+        seq = next_sequence(log)
         rows = rows.dropDuplicates([self.id_column])
         ledger = self._ledger()
         if ledger is not None:
@@ -113,7 +128,44 @@ class KeyedStore:
                 *self.key,
                 *[MERGES[how](F.col(f"o.{c}"), F.col(f"n.{c}")).alias(c) for c, how in self.merges.items()],
             )
-        table.write.mode("overwrite").parquet(f"{self.path}/state/v={batch_id}")
+        table.write.mode("overwrite").parquet(f"{self.path}/state/s={seq}")
         fresh.unpersist()
-        touch(self.spark, f"{self.path}/commits/{batch_id}")
+        touch(self.spark, f"{self.path}/commits/{seq}_{batch_id}")
+        return True
+
+
+@dataclass
+class LatestStore:
+    """One current row per key: the row with the latest ``order_column`` wins.
+
+    Taking the latest is idempotent and order-free, so replays and any
+    batching give the same table; rows tied on the order column must be
+    identical. Versions and commit markers work as in ``KeyedStore``.
+    """
+
+    spark: SparkSession
+    path: str
+    key: list[str]
+    order_column: str
+    values: list[str]
+
+    def read(self) -> DataFrame | None:
+        return read_latest(self.spark, self.path)
+
+    def _latest(self, rows: DataFrame) -> DataFrame:
+        best = F.max_by(F.struct(self.order_column, *self.values), F.col(self.order_column)).alias("_best")
+        return rows.groupBy(*self.key).agg(best).select(
+            *self.key, *[F.col(f"_best.{c}").alias(c) for c in (self.order_column, *self.values)]
+        )
+
+    def merge(self, batch_id: int, rows: DataFrame) -> bool:
+        log = commit_log(self.spark, self.path)
+        if batch_id in {b for _, b in log}:
+            return False
+        seq = next_sequence(log)
+        new = self._latest(rows.select(*self.key, self.order_column, *self.values))
+        old = self.read()
+        table = new if old is None else self._latest(old.unionByName(new))
+        table.write.mode("overwrite").parquet(f"{self.path}/state/s={seq}")
+        touch(self.spark, f"{self.path}/commits/{seq}_{batch_id}")
         return True

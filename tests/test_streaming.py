@@ -90,3 +90,17 @@ def test_cutoff_snapshot_many_files(spark, small_dir):
     out = activity.stream_cutoff_snapshots(spark, small_dir, source=folder, max_files_per_trigger=1)
     assert out.count() == out.select("lead_id").distinct().count()
     _assert_same(out, ST.STREAMING_CUTOFF_SNAPSHOT_SQL, small_dir)
+
+
+def test_latest_scores_any_order_and_replay(spark, odd_dir):
+    run = "scores-" + os.urandom(4).hex()
+    activity.merge_latest_scores(spark, odd_dir, n_slices=4, run_id=run, slice_ids=[3, 1])
+    out = activity.merge_latest_scores(spark, odd_dir, n_slices=4, run_id=run, slice_ids=[1, 0, 2, 3, 2])
+    _assert_same(out, ST.LATEST_SCORE_MERGE_SQL, odd_dir)
+
+
+def test_upsert_slices_out_of_order(spark, small_dir):
+    run = "order-" + os.urandom(4).hex()
+    activity.upsert_by_arrival(spark, small_dir, n_slices=4, run_id=run, slice_ids=[3, 0])
+    out = activity.upsert_by_arrival(spark, small_dir, n_slices=4, run_id=run, slice_ids=[2, 1, 3])
+    _assert_same(out, ST.FEATURE_STORE_UPSERT_SQL, small_dir)
