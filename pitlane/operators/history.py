@@ -75,15 +75,17 @@ def point_in_time_history(
     """Events of known leads strictly before the lead's cutoff, with their age in hours.
 
     ``cutoffs`` holds unique keys with their cutoff. Rows without a time drop
-    out. With ``dedup``, redelivered copies (same tiebreak id) count once;
-    copies are identical, so filtering first and deduplicating after is exact.
+    out. With ``dedup``, redelivered copies (same tiebreak id, identical
+    rows) count once; filtering first and deduplicating after is exact.
     """
     k, t = spec.key, spec.event_time
     c = cutoffs.select(k, spec.cutoff)
     joined = events.join(sized_for_join(c, max_broadcast_rows), k)
     hist = joined.where(F.col(t) < F.col(spec.cutoff)).withColumn(HOURS, hours_between(t, spec.cutoff))
     if dedup:
-        hist = hist.dropDuplicates([spec.tiebreak])
+        # Copies are identical rows of one lead, so after the join they are
+        # still identical; whole-row distinct plans as a hash aggregate.
+        hist = hist.distinct()
     return hist
 
 

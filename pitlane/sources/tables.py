@@ -138,11 +138,15 @@ def raw_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dedup_events(events: DataFrame) -> DataFrame:
-    """One row per event_id; redelivered copies are identical, so any one is kept.
+    """One row per event_id; redelivered copies are identical rows.
 
-    Shuffles by event_id, which spreads rows evenly whatever the lead skew.
+    Because copies are identical, dropping repeated whole rows is the same as
+    keeping one row per event_id, and it plans as a hash aggregate with a
+    map-side pass; keeping one row per id with ``dropDuplicates`` would plan
+    a sort of the whole log. The shuffle hashes all columns, which spreads
+    rows evenly whatever the lead skew.
     """
-    return events.dropDuplicates(["event_id"])
+    return events.distinct()
 
 
 def model_scores(spark: SparkSession, data_dir: str) -> DataFrame:

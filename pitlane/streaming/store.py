@@ -104,15 +104,16 @@ class KeyedStore:
     def merge(self, batch_id: int, rows: DataFrame, partials) -> bool:
         """Merge one batch; returns False when the batch was already committed.
 
-        ``rows`` carries ``id_column`` and the key; ids already in the ledger
-        and repeats within the batch are dropped, then ``partials`` turns the
+        ``rows`` carries ``id_column`` and the key, identical for every copy of
+        an id; ids already in the ledger and repeats within the batch are dropped, then ``partials`` turns the
         remaining rows into one row per key with the merged value columns.
         """
         log = commit_log(self.spark, self.path)
         if batch_id in {b for _, b in log}:
             return False
         seq = next_sequence(log)
-        rows = rows.dropDuplicates([self.id_column])
+        # Copies of one id are identical rows, so whole-row distinct suffices.
+        rows = rows.distinct()
         ledger = self._ledger()
         if ledger is not None:
             rows = rows.join(ledger, self.id_column, "left_anti")
