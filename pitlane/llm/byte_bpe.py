@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import base64
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -102,19 +102,13 @@ class ByteTable:
         return ends - self.begins[ids] - self.inside[ids], ends
 
 
-def encode(df: DataFrame, ranks: dict[bytes, int], keep: list[str], offsets: bool = False) -> DataFrame:
-    """The token ids of each row's whole text, as little-endian unsigned 32-bit integers.
+Batches = Iterator[pa.RecordBatch]
 
-    Returns the ``keep`` columns and ``ids`` (binary); with ``offsets`` also ``starts`` and ``ends``,
-    the ids' character ranges in the same format. A missing text counts as empty and has no ids.
-    Rows are neither dropped nor merged; other columns of ``df`` are ignored, whatever their names.
-    """
-    model, table = tokenizer_json(ranks), ByteTable(ranks) if offsets else None
-    source = df.select(*keep, whole_text().alias("_text"))
-    added = ["ids", "starts", "ends"] if offsets else ["ids"]
-    schema = source.select(*keep, *(F.lit(b"").alias(c) for c in added)).schema
 
-    def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _encoding(model: str, keep: list[str], table: ByteTable | None = None) -> Callable[[Batches], Batches]:
+    added = ["ids", "starts", "ends"] if table else ["ids"]
+
+    def batches(rows: Batches) -> Batches:
         words = encoder(model)
         for batch in rows:
             texts = batch.column("_text").to_pylist()
@@ -128,7 +122,30 @@ def encode(df: DataFrame, ranks: dict[bytes, int], keep: list[str], offsets: boo
                 kept = [batch.column(c).slice(start, end - start) for c in keep]
                 yield pa.RecordBatch.from_arrays([*kept, *(pa.array(c, pa.binary()) for c in columns)], [*keep, *added])
 
-    return source.mapInArrow(batches, schema)
+    return batches
+
+
+def _decoding(table: ByteTable, keep: list[str]) -> Callable[[Batches], Batches]:
+    def batches(rows: Batches) -> Batches:
+        for batch in rows:
+            found = [table.decode(np.frombuffer(x.as_buffer(), "<u4")) if x.is_valid else b"" for x in batch.column("ids")]
+            kept = [batch.column(c) for c in keep]
+            yield pa.RecordBatch.from_arrays([*kept, pa.array(found, pa.binary())], [*keep, "decoded"])
+
+    return batches
+
+
+def encode(df: DataFrame, ranks: dict[bytes, int], keep: list[str], offsets: bool = False) -> DataFrame:
+    """The token ids of each row's whole text, as little-endian unsigned 32-bit integers.
+
+    Returns the ``keep`` columns and ``ids`` (binary); with ``offsets`` also ``starts`` and ``ends``,
+    the ids' character ranges in the same format. A missing text counts as empty and has no ids.
+    Rows are neither dropped nor merged; other columns of ``df`` are ignored, whatever their names.
+    """
+    source = df.select(*keep, whole_text().alias("_text"))
+    added = [F.lit(b"").alias(c) for c in (["ids", "starts", "ends"] if offsets else ["ids"])]
+    table = ByteTable(ranks) if offsets else None
+    return source.mapInArrow(_encoding(tokenizer_json(ranks), keep, table), source.select(*keep, *added).schema)
 
 
 def decode(df: DataFrame, ranks: dict[bytes, int], keep: list[str]) -> DataFrame:
@@ -136,24 +153,21 @@ def decode(df: DataFrame, ranks: dict[bytes, int], keep: list[str]) -> DataFrame
 
     For ids of a whole text they are its UTF-8 bytes. Missing ids count as none.
     """
-    table = ByteTable(ranks)
-    source = df.select(*keep, F.coalesce(F.col("ids"), F.lit(b"")).alias("_ids"))
-    schema = source.select(*keep, F.lit(b"").alias("decoded")).schema
-
-    def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in rows:
-            found = [table.decode(np.frombuffer(x.as_buffer(), "<u4")) for x in batch.column("_ids")]
-            yield pa.RecordBatch.from_arrays(
-                [*(batch.column(c) for c in keep), pa.array(found, pa.binary())], [*keep, "decoded"]
-            )
-
-    return source.mapInArrow(batches, schema)
+    schema = df.select(*keep, F.lit(b"").alias("decoded")).schema
+    return df.select(*{*keep, "ids"}).mapInArrow(_decoding(ByteTable(ranks), keep), schema)
 
 
 def encoded_and_decoded(df: DataFrame, ranks_path: str | None = None) -> DataFrame:
-    """Each document's ids and the text decoded from them; ``ranks_path`` defaults to the multilingual ranks."""
+    """``doc_id``, ``ids`` and ``decoded`` of every document, in one pass over the texts.
+
+    ``ranks_path`` defaults to the multilingual ranks in the folder that TOKENIZER_DIR names.
+    """
     ranks = read_ranks(ranks_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
-    return decode(encode(df, ranks, ["doc_id"]), ranks, ["doc_id", "ids"])
+    encoding = _encoding(tokenizer_json(ranks), ["doc_id"])
+    decoding = _decoding(ByteTable(ranks), ["doc_id", "ids"])
+    source = df.select("doc_id", whole_text().alias("_text"))
+    schema = source.select("doc_id", F.lit(b"").alias("ids"), F.lit(b"").alias("decoded")).schema
+    return source.mapInArrow(lambda rows: decoding(encoding(rows)), schema)
 
 
 def token_digests(df: DataFrame) -> DataFrame:
