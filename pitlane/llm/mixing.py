@@ -99,7 +99,8 @@ def mixed_blocks(sources: DataFrame) -> DataFrame:
     )
     spans = sources.withColumn("span", F.explode(F.sequence(F.lit(0), F.floor((F.col("slots") - 1) / SPAN))))
     last = F.least(F.col("span") * SPAN + SPAN, F.col("slots")) - 1
-    turns = spans.repartition("source", "span").withColumn("turn", F.explode(F.sequence(F.col("span") * SPAN, last)))
+    partitions = int(sources.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    turns = spans.repartition(partitions, "source", "span").withColumn("turn", F.explode(F.sequence(F.col("span") * SPAN, last)))
     place = permuted(F.col("offset") + F.col("turn"), F.col("all_slots"), F.lit(SEED))
     turns = turns.withColumn("place", place)
     times, index = F.floor(F.col("turn") / F.col("blocks")), F.pmod("turn", "blocks")
@@ -133,7 +134,8 @@ def mix(df: DataFrame) -> tuple[DataFrame, DataFrame]:
     pieces = pieces.select("source", "block", "first", start.alias("start"), (end - start).alias("words")).alias("p")
     slots = mixed_blocks(sources).alias("b")
     same = F.col("b.source").eqNullSafe(F.col("p.source")) & (F.col("b.block") == F.col("p.block"))
-    return documents, slots.join(pieces, same).select("shard", "slot", "b.source", "b.block", "first", "start", "words")
+    # Slots come from a few rows of sources, so Spark takes them for small; they grow with the corpus.
+    return documents, slots.hint("merge").join(pieces, same).select("shard", "slot", "b.source", "b.block", "first", "start", "words")
 
 
 def words_taken(df: DataFrame) -> DataFrame:

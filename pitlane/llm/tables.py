@@ -30,23 +30,19 @@ def bounded_sample(df: DataFrame, key: str, rows: int, seed: int) -> DataFrame:
     return df if total <= rows else df.where(hash_fraction(F.col(key), seed) < rows / total)
 
 
-def sorted_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
-    """The rows of each key as one table; the rows must come sorted by key.
+def sorted_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[tuple[pa.Table, np.ndarray]]:
+    """Tables of whole groups and the first row of each group; the rows must come sorted by ``key``.
 
-    Holds the rows of one Arrow batch and of one key, so a caller bounds the size of a key's group.
+    Holds an Arrow batch and the rows of one key, so a caller bounds the size of a group.
     """
-    held: list[pa.Table] = []
+    rest = None
     for batch in batches:
-        if not batch.num_rows:
-            continue
         table = pa.Table.from_batches([batch])
+        table = pa.concat_tables([rest, table]) if rest else table
         keys = table.column(key).to_numpy()
-        cuts = [0, *(np.flatnonzero(keys[1:] != keys[:-1]) + 1).tolist(), len(keys)]
-        for start, end in zip(cuts, cuts[1:]):
-            part = table.slice(start, end - start)
-            if held and held[-1].column(key)[0].as_py() != keys[start]:
-                yield pa.concat_tables(held)
-                held = []
-            held.append(part)
-    if held:
-        yield pa.concat_tables(held)
+        cuts = np.concatenate([[0], np.flatnonzero(keys[1:] != keys[:-1]) + 1])
+        if len(keys) and len(cuts) > 1:
+            yield table.slice(0, cuts[-1]).combine_chunks(), cuts[:-1]
+        rest = table.slice(cuts[-1]) if len(keys) else rest
+    if rest:
+        yield rest.combine_chunks(), np.array([0])
