@@ -1,7 +1,7 @@
 """Text quality from pooled word vectors.
 
 Random indexing gives the vectors: every word has a fixed random index vector, and its own vector is the
-sum of its neighbours' in the training texts. A document is the mean and spread of its words' vectors; a
+mean of its neighbours' in the training texts, beside its own. A document is the mean and spread of its words' vectors; a
 network of two layers turns that into a probability, whose temperature is set on texts held back.
 """
 
@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 from pitlane.llm.tables import bounded_sample, read, whole_text
 
 TOKEN = re.compile(r"\w+|[^\w\s]+")
-#: Labelled texts to learn from, at most about so many, and the characters of them together.
-TRAINING_TEXTS = 4_000
+#: Labelled texts to learn from, at most about so many.
+TRAINING_TEXTS = 6_000
 DIMENSIONS = 64
 #: Index vectors; a word's hash chooses one, which also stands for words not seen in training.
 INDEX = 1 << 14
@@ -53,6 +53,10 @@ class WordVectors:
                 order = known[np.argsort(own[known], kind="stable")]
                 places, starts = np.unique(own[order], return_index=True)
                 sums[places - INDEX] += np.add.reduceat(near[order], starts)
+        # What all words have in common would hide their differences; a word's own index vector adds to them.
+        often = np.array([counts[w] for w in learned], np.float32)[:, None]
+        sums = sums / np.maximum(often, 1) - sums.sum(axis=0) / max(often.sum(), 1)
+        sums += self.vectors[[self._index(w) for w in learned]].reshape(-1, DIMENSIONS)
         self.vectors = np.concatenate([self.vectors, sums])
         self.vectors /= np.maximum(np.linalg.norm(self.vectors, axis=1, keepdims=True), 1e-6)
 
