@@ -40,6 +40,8 @@ PRECISION = 0.98
 #: Fewer spans of a kind than this on the texts held back set no threshold.
 LEAST_PROOF = 20
 SEED = 42
+#: Numbers that describe a proposed span.
+FEATURES = 14
 
 
 def passes_luhn(digits: str) -> bool:
@@ -147,7 +149,7 @@ def learn(df: DataFrame, most_texts: int = TRAINING_TEXTS) -> SpanModel:
     sample = bounded_sample(df, "doc_id", most_texts, SEED).select("doc_id", whole_text())
     found = sample.mapInArrow(batches, "doc_id bigint, start bigint, end bigint, kind string, x array<int>").toPandas()
     found = found.sort_values(["doc_id", "start", "end", "kind"])
-    return SpanModel(np.array(found.x.tolist(), np.int64).reshape(len(found), -1), found.kind.to_numpy())
+    return SpanModel(np.array(found.x.tolist(), np.int64).reshape(len(found), FEATURES), found.kind.to_numpy())
 
 
 def span_text(spans: list[Span]) -> str:
