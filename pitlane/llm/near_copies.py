@@ -2,9 +2,10 @@
 
 Every distinct shingle set has a sketch of 64 minimum hashes, so that two sets agree in a place of the
 sketch with the probability of their similarity. A run splits the sets by one place; buckets that are
-still large are split again by places that depend on the bucket. Small buckets are compared whole. Runs
-repeat until a pair at the threshold is met with the wanted probability. Exact copies are joined before,
-and pairs are confirmed on their shingles, in the first bucket they share, so each counts once.
+still large are split again by places that depend on the bucket, as long as that saves comparisons. Small
+buckets are compared whole, others in parts. Runs repeat until a pair at the threshold is met with the
+wanted probability. Exact copies are joined before, and pairs are confirmed on their shingles, in the
+first bucket they share, so each counts once.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from __future__ import annotations
 import hashlib
 import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -67,28 +69,37 @@ def _by(sketch: str, place: Column, *path: Column) -> Column:
 def buckets(sets: DataFrame) -> DataFrame:
     """``key`` and ``path`` of every bucket with at least two sets; none holds over ``BUCKET_ROWS`` rows.
 
-    A bucket that no split makes small is cut into chunks, and every two chunks meet in a bucket.
+    A split that leaves more pairs to compare than the bucket has does not pay, as when most of its sets
+    are alike. Such a bucket is cut into chunks, and every two chunks meet in a bucket.
     """
     runs = math.ceil(math.log(1 - RECALL) / math.log(1 - SIMILARITY))
     starts = F.array(*(_by("sketch", F.lit(run), F.lit(run)) for run in range(runs)))
     level = sets.select("key", F.explode(starts).alias("path"))
-    done = None
+    done = []
     for depth in range(DEPTH + 1):
         sizes = level.groupBy("path").count().where("count > 1")
         level = cut_lineage(level.join(sizes, "path"))
-        small = level.where(F.col("count") <= BUCKET_ROWS).select("key", "path")
-        done = small if done is None else done.union(small)
-        large = level.where(F.col("count") > BUCKET_ROWS)
+        done.append(level.where(F.col("count") <= BUCKET_ROWS).select("key", "path"))
+        large = level.where(F.col("count") > BUCKET_ROWS).withColumnRenamed("path", "parent")
         if large.isEmpty():
-            return done
-        if depth < DEPTH:
-            places = [F.pmod(F.xxhash64("path", F.lit(branch)), F.lit(PLACES)).cast("int") for branch in range(BRANCHES)]
-            children = F.array_distinct(F.array(*(_by("sketch", place, F.col("path")) for place in places)))
-            level = large.join(sets.select("key", "sketch"), "key").select("key", F.explode(children).alias("path"))
+            break
+        places = [F.pmod(F.xxhash64("parent", F.lit(branch)), F.lit(PLACES)).cast("int") for branch in range(BRANCHES)]
+        children = F.array_distinct(F.array(*(_by("sketch", place, F.col("parent")) for place in places)))
+        children = large.join(sets.select("key", "sketch"), "key").select("key", "parent", "count", F.explode(children).alias("path"))
+        pairs = children.groupBy("parent", "count", "path").agg(F.count("*").alias("own")).groupBy("parent", "count").agg(F.sum(F.col("own") * F.col("own")).alias("pairs"))
+        pays = (F.col("pairs") < F.col("count") * F.col("count")) & F.lit(depth < DEPTH)
+        pays = cut_lineage(pairs.select("parent", pays.alias("pays")))
+        done.append(_chunks(large.join(pays.where("not pays"), "parent")))
+        level = children.join(pays.where("pays"), "parent").select("key", "path")
+    return reduce(DataFrame.union, done)
+
+
+def _chunks(large: DataFrame) -> DataFrame:
+    """Buckets for every two of the chunks that a large bucket's sets are dealt to."""
     chunks = F.ceil(F.col("count") * 2 / BUCKET_ROWS)
-    own = large.select("key", "path", chunks.alias("chunks"), F.pmod(F.xxhash64("key"), chunks).alias("own"))
-    other = own.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("chunks") - 1)))
-    return done.union(other.select("key", F.xxhash64("path", F.least("own", "other"), F.greatest("own", "other"))))
+    own = large.select("key", "parent", chunks.alias("chunks"), F.pmod(F.xxhash64("key"), chunks).alias("own"))
+    other = own.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("chunks") - 1))).where("own <> other")
+    return other.select("key", F.xxhash64("parent", F.least("own", "other"), F.greatest("own", "other")).alias("path"))
 
 
 def overlaps(values: np.ndarray, owners: np.ndarray, rows: int, width: int = 4096) -> np.ndarray:
