@@ -16,12 +16,15 @@ def col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def hours_between(start: str | Column, end: str | Column) -> Column:
-    """``end - start`` in fractional hours, exact to the microsecond.
+def micros_between(start: str | Column, end: str | Column) -> Column:
+    """``end - start`` in microseconds on zone-less timestamps, whatever the session's zone."""
+    seconds = (col(end) - col(start)).cast("interval second").cast("decimal(18,6)")
+    return (seconds * 1_000_000).cast("long")
 
-    Works on zone-less timestamps; the session zone must be UTC.
-    """
-    return F.timestamp_diff("MICROSECOND", col(start), col(end)) / F.lit(3.6e9)
+
+def hours_between(start: str | Column, end: str | Column) -> Column:
+    """``end - start`` in fractional hours, exact to the microsecond."""
+    return micros_between(start, end) / F.lit(3.6e9)
 
 
 def nan_to_null(c: str | Column) -> Column:

@@ -447,8 +447,8 @@ def wide_event_features(
         "last_event_price": F.col("_last")[spec.price],
     }
     for t in types:
-        derived[f"event_{t}_share"] = F.col(f"event_{t}_count") / F.col("event_count")
+        derived[f"event_{t}_share"] = F.col(f"`event_{t}_count`") / F.col("event_count")
     for c in ctxs:
-        derived[f"event_ctx_{c}_share"] = F.col(f"event_ctx_{c}_count") / F.col("event_count")
+        derived[f"event_ctx_{c}_share"] = F.col(f"`event_ctx_{c}_count`") / F.col("event_count")
     out = [derived[n].alias(n) if n in derived else F.col(f"`{n}`").alias(n) for n, _ in plan]
     return joined.select(spec.key, *out)

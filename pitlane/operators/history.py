@@ -15,13 +15,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pitlane.functions.columns import hours_between
+from pitlane.functions.columns import hours_between, micros_between
 from pitlane.spec import DEFAULT_EVENT_SPEC, EventSpec
 
-# Cutoff tables up to this many rows are broadcast to the event scan; larger
-# ones go through a shuffle join, where adaptive execution splits skewed keys.
-MAX_BROADCAST_CUTOFFS = 2_000_000
-
 HOURS = "hours_before_assignment"
 
 
@@ -58,19 +54,11 @@ def require_unique_leads(train: DataFrame, test: DataFrame) -> None:
         raise ValueError(f"lead_id must be unique across train and test; repeated: {ids}")
 
 
-def sized_for_join(cutoffs: DataFrame, max_rows: int = MAX_BROADCAST_CUTOFFS) -> DataFrame:
-    """Broadcast the cutoff table when its row count is within the bound."""
-    if cutoffs.count() <= max_rows:
-        return F.broadcast(cutoffs)
-    return cutoffs
-
-
 def point_in_time_history(
     events: DataFrame,
     cutoffs: DataFrame,
     spec: EventSpec = DEFAULT_EVENT_SPEC,
     dedup: bool = True,
-    max_broadcast_rows: int = MAX_BROADCAST_CUTOFFS,
 ) -> DataFrame:
     """Events of known leads strictly before the lead's cutoff, with their age in hours.
 
@@ -80,7 +68,7 @@ def point_in_time_history(
     """
     k, t = spec.key, spec.event_time
     c = cutoffs.select(k, spec.cutoff)
-    joined = events.join(sized_for_join(c, max_broadcast_rows), k)
+    joined = events.join(c, k)
     hist = joined.where(F.col(t) < F.col(spec.cutoff)).withColumn(HOURS, hours_between(t, spec.cutoff))
     if dedup:
         hist = hist.dropDuplicates([spec.tiebreak])
@@ -88,7 +76,7 @@ def point_in_time_history(
 
 
 def _bucket(spec: EventSpec) -> Column:
-    micros = F.unix_micros(F.col(spec.event_time).cast("timestamp"))
+    micros = micros_between(F.expr("TIMESTAMP_NTZ'1970-01-01'"), spec.event_time)
     return F.floor(micros / F.lit(spec.bucket_seconds * 1_000_000)).cast("long")
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pitlane import spec as S
 from pitlane.functions.columns import hours_between
 from pitlane.operators import checks
-from pitlane.operators.history import duplicate_lead_ids, lead_cutoffs, sized_for_join
+from pitlane.operators.history import duplicate_lead_ids, lead_cutoffs
 from pitlane.sources import tables
 
 
@@ -46,14 +46,16 @@ def train_test_schema_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return report
 
 
-def submission_check(spark: SparkSession, data_dir: str) -> DataFrame:
+def submission_check(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Violation counts of the candidate submission against the test leads.
 
-    This report job returns the counts whatever they are; the jobs that write
-    a submission call ``checks.require_valid_submission``, which raises.
+    With ``strict`` a submission that fails raises; otherwise its counts are
+    returned whatever they are.
     """
     sub = tables.submission_candidates(spark, data_dir)
     test = tables.read_table(spark, data_dir, "test_leads")
+    if strict:
+        checks.require_valid_submission(sub, test)
     return checks.submission_report(sub, test)
 
 
@@ -162,7 +164,7 @@ def leakage_filter_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     test = tables.test_leads(spark, data_dir)
     leads = lead_cutoffs(train, test, with_split=True)
     events = tables.dedup_events(tables.raw_events(spark, data_dir)).select("lead_id", "event_ts")
-    joined = events.join(sized_for_join(leads), "lead_id")
+    joined = events.join(leads, "lead_id")
     t, cut = F.col("event_ts"), F.col("assignment_ts")
     per_day = joined.groupBy("split", "assignment_date").agg(
         F.count_if(t < cut).cast("long").alias("kept"),
@@ -207,7 +209,7 @@ def orphan_event_report(spark: SparkSession, data_dir: str) -> DataFrame:
     test = tables.test_leads(spark, data_dir)
     known = lead_cutoffs(train, test).select("lead_id")
     events = tables.dedup_events(tables.raw_events(spark, data_dir)).select("lead_id", "event_ts")
-    orphans = events.join(sized_for_join(known), "lead_id", "left_anti")
+    orphans = events.join(known, "lead_id", "left_anti")
     return orphans.groupBy(F.to_date("event_ts").alias("event_date")).agg(
         F.count("*").alias("orphan_events"),
         F.countDistinct("lead_id").alias("orphan_leads"),
@@ -318,7 +320,7 @@ FROM d GROUP BY event_date
 """
 
 
-def approx_daily_active_leads(spark: SparkSession, data_dir: str, rsd: float = 0.02) -> DataFrame:
+def approx_daily_active_leads(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
     """Per event day: exact distinct events, approximate distinct leads and buyers.
 
     The distinct leads and buyers use HyperLogLog++ sketches (relative error

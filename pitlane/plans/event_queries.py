@@ -22,6 +22,7 @@ from pitlane.operators.history import (
     require_unique_leads,
 )
 from pitlane.operators.ranking import within_group_rank
+from pitlane.session import job_dir
 from pitlane.sources import tables
 
 # Shared DuckDB prelude: cutoffs of both lead tables, the deduplicated log
@@ -414,10 +415,16 @@ FROM r WHERE lag <= 5
 # ------------------------------------------------------------ vocabulary
 
 
-def event_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sorted distinct types, contexts, observed pairs and transitions of the history."""
+def event_vocabulary(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Sorted distinct types, contexts, observed pairs and transitions of the history.
+
+    Saved as Parquet in ``out_dir``, by default a new folder of the shared
+    store; ``matrix.read_vocabulary`` gives it to scoring runs.
+    """
     _, _, history = load_history(spark, data_dir)
-    return EF.vocabulary(EF.with_sequence(history))
+    path = out_dir or f"{job_dir(spark, 'event_vocabulary')}/vocabulary"
+    EF.vocabulary(EF.with_sequence(history)).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 EVENT_VOCABULARY_SQL = HISTORY_SQL_PRELUDE + """

@@ -35,6 +35,14 @@ def _scores_with_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.model_scores(spark, data_dir).join(leads, "lead_id")
 
 
+def _labelled_scores(spark: SparkSession, data_dir: str, *seeds: int) -> DataFrame:
+    """The seeds' scores of training leads; fails where a label, score or date is missing."""
+    wanted = F.col("model_seed").isin(*seeds)
+    logged = tables.model_scores(spark, data_dir).where(wanted)
+    checks.require_metric_inputs(checks.metric_input_report(logged, tables.train_leads(spark, data_dir)))
+    return _scores_with_dates(spark, data_dir).where((F.col("split") == "train") & wanted)
+
+
 def within_day_percentile_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Model-42 scores ranked within their assignment date, ties at their average rank."""
     scores = _scores_with_dates(spark, data_dir).where(F.col("model_seed") == 42)
@@ -75,7 +83,7 @@ FROM r GROUP BY lead_id, assignment_date
 
 def average_precision_pooled(spark: SparkSession, data_dir: str) -> DataFrame:
     """Average Precision of model-42 scores over all training leads."""
-    scores = _scores_with_dates(spark, data_dir).where((F.col("model_seed") == 42) & (F.col("split") == "train"))
+    scores = _labelled_scores(spark, data_dir, 42)
     return average_precision(scores, [], "target", "score")
 
 
@@ -92,7 +100,7 @@ FROM c
 
 def daily_average_precision_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """AP of model-42 scores per training date, and the unweighted mean over dates."""
-    scores = _scores_with_dates(spark, data_dir).where((F.col("model_seed") == 42) & (F.col("split") == "train"))
+    scores = _labelled_scores(spark, data_dir, 42)
     return daily_average_precision(scores, "assignment_date", "target", "score").select(
         "assignment_date", "n_rows", "n_positive", "ap", "daily_mean"
     )
@@ -186,9 +194,7 @@ def fold_report_given_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     train = tables.train_leads(spark, data_dir)
     bounds = splits.fold_bounds(splits.distinct_dates(train))
     folds = F.broadcast(splits.fold_table(spark, bounds).select("fold", "valid_from", "valid_to"))
-    scores = _scores_with_dates(spark, data_dir).where(
-        (F.col("split") == "train") & F.col("model_seed").isin(*S.SEEDS)
-    )
+    scores = _labelled_scores(spark, data_dir, *S.SEEDS)
     complete = scores.groupBy("lead_id").agg(F.countDistinct("model_seed").alias("_k")).where(
         F.col("_k") == len(S.SEEDS)
     )

@@ -35,8 +35,11 @@ def streaming_lead_activity(spark: SparkSession, data_dir: str, run_id: str | No
 
 
 def streaming_cutoff_snapshot(spark: SparkSession, data_dir: str, run_id: str | None = None) -> DataFrame:
-    """Each lead's history as it had arrived by its assignment, emitted once."""
-    return activity.stream_cutoff_snapshots(spark, data_dir, run_id=run_id)
+    """Each lead's history as it had arrived by its assignment, emitted once.
+
+    The stored log is taken as complete, so every lead gets its row.
+    """
+    return activity.stream_cutoff_snapshots(spark, data_dir, run_id=run_id, log_complete=True)
 
 
 # DuckDB statements of the final tables, over the stored tables.

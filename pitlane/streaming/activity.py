@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitlane.functions.columns import decay_weight, hours_between
-from pitlane.operators.history import lead_cutoffs, require_unique_leads, sized_for_join
+from pitlane.operators.history import lead_cutoffs, require_unique_leads
 from pitlane.session import job_dir
 from pitlane.sources import tables
 from pitlane.streaming.store import KeyedStore, LatestStore, is_dir, list_names, touch
@@ -48,7 +48,7 @@ def history_rows(events: DataFrame, cutoffs: DataFrame, seen_only: bool = False)
 
     With ``seen_only`` an event must also have been logged before the cutoff.
     """
-    c = sized_for_join(cutoffs.select("lead_id", "assignment_ts"))
+    c = cutoffs.select("lead_id", "assignment_ts")
     rows = events.join(c, "lead_id").where(F.col("event_ts") < F.col("assignment_ts"))
     if seen_only:
         rows = rows.where(F.col("logged_at") < F.col("assignment_ts"))
@@ -88,6 +88,23 @@ def arrival_slices(events: DataFrame, n_slices: int) -> list[tuple[dt.datetime,
     return list(zip(edges[:-1], edges[1:]))
 
 
+def unmerged_part(lo: dt.datetime, hi: dt.datetime, merged: list[str]) -> tuple[dt.datetime, dt.datetime] | None:
+    """What is left of a range of arrival times after the ranges whose batch names are in ``merged``.
+
+    Cuts off its start as far as merged ranges cover it without a gap; None if nothing is left.
+    """
+    done = sorted(tuple(map(dt.datetime.fromisoformat, name.partition("_")[2].split("to"))) for name in merged)
+    for start, end in done:
+        if start <= lo < end:
+            lo = end
+    return (lo, hi) if lo < hi else None
+
+
+def range_name(number: int, lo: dt.datetime, hi: dt.datetime) -> str:
+    """A new batch name that holds the range and is fit for a file name."""
+    return f"{number}_{lo:%Y%m%dT%H%M%S.%f}to{hi:%Y%m%dT%H%M%S.%f}"
+
+
 def _leads(spark: SparkSession, data_dir: str) -> DataFrame:
     train = tables.train_leads(spark, data_dir)
     test = tables.test_leads(spark, data_dir)
@@ -104,8 +121,10 @@ def upsert_by_arrival(
 ) -> DataFrame:
     """Merge the log into a lead-keyed activity table, one arrival slice per batch.
 
-    ``run_id`` names the table's folder: a rerun with the same id resumes
-    after the last committed slice and leaves committed slices unchanged.
+    ``run_id`` names the table's folder: a rerun with the same id takes what
+    has arrived outside the ranges merged so far, also when the log has grown
+    and is cut elsewhere. The latest arrival time is taken again, as more
+    events can carry it; the table's ledger keeps each event counted once.
     ``slice_ids`` processes only those slices, in the given order.
     """
     cutoffs = _leads(spark, data_dir)
@@ -113,9 +132,13 @@ def upsert_by_arrival(
     store = KeyedStore(spark, job_dir(spark, "lead_activity_store", run_id), ["lead_id"], ACTIVITY_MERGES, "event_id")
     slices = arrival_slices(events, n_slices)
     for i in slice_ids if slice_ids is not None else range(len(slices)):
-        lo, hi = slices[i]
+        left = unmerged_part(*slices[i], store.committed())
+        if left is None:
+            continue
+        lo, hi = left
         batch = events.where((F.col("logged_at") >= F.lit(lo)) & (F.col("logged_at") < F.lit(hi)))
-        store.merge(i, history_rows(batch, cutoffs), activity_partials)
+        merged_to = min(hi, slices[-1][1] - dt.timedelta(microseconds=1))
+        store.merge(range_name(len(store.committed()), lo, merged_to), history_rows(batch, cutoffs), activity_partials)
     return _final(spark, store, ACTIVITY_MERGES, {"event_count": "bigint", "event_recency_hours": "double",
                                                   "event_oldest_hours": "double", "last_event_id": "bigint"})
 
@@ -193,7 +216,7 @@ def stream_cutoff_snapshots(
     source: str | None = None,
     run_id: str | None = None,
     max_files_per_trigger: int | None = None,
-    close_log: bool = True,
+    log_complete: bool = False,
     timeout_s: float | None = None,
 ) -> DataFrame:
     """One snapshot per lead of the history that had arrived by its assignment.
@@ -202,20 +225,21 @@ def stream_cutoff_snapshots(
     assignment. The stream reads the log in arrival order; once the latest
     arrival seen passes a lead's assignment no later event can count for it,
     so its snapshot is written to ``emitted/batch=<id>`` and never revised.
-    With ``close_log`` the log is taken as complete when the stream drains and
-    the leads still waiting are emitted with what they have.
+    Leads that the log has not passed yet wait for a later run, unless
+    ``log_complete`` says that no more events will come; then they are emitted
+    with what they have.
     """
     leads = _leads(spark, data_dir).persist()
     root = job_dir(spark, "streaming_cutoff_snapshot", run_id)
     seen = KeyedStore(spark, f"{root}/seen", ["lead_id"], SEEN_MERGES, "event_id")
 
     def emitted() -> DataFrame | None:
-        done = sorted(int(n) for n in list_names(spark, f"{root}/emit_commits") if n.lstrip("-").isdigit())
+        done = sorted(n for n in list_names(spark, f"{root}/emit_commits") if not n.startswith("."))
         if not done:
             return None
         return spark.read.parquet(*[f"{root}/emitted/batch={b}" for b in done])
 
-    def emit(batch_id: int, passed: Column) -> None:
+    def emit(batch_id: int | str, passed: Column) -> None:
         if str(batch_id) in list_names(spark, f"{root}/emit_commits"):
             return
         due = leads.where(passed).select("lead_id")
@@ -245,8 +269,8 @@ def stream_cutoff_snapshots(
 
     src = source or stream_source(spark, data_dir, "lead_events")
     _run_stream(event_stream(spark, src, max_files_per_trigger), f"{root}/checkpoint", handle, timeout_s)
-    if close_log:
-        emit(-1, F.lit(True))
+    if log_complete:
+        emit(f"complete-{len(list_names(spark, f'{root}/emit_commits'))}", F.lit(True))
     leads.unpersist()
     out = emitted()
     if out is None:
@@ -264,7 +288,9 @@ def merge_latest_scores(
     """Upsert logged scores into a (lead, model) table holding each pair's latest score.
 
     The log is taken in ``n_slices`` ranges of ``scored_at``, in the order of
-    ``slice_ids`` when given; leads unknown to the lead tables are kept.
+    ``slice_ids`` when given; leads unknown to the lead tables are kept. A
+    rerun with the same ``run_id`` merges rows that have come since, late ones
+    included.
     """
     scores = tables.read_declared(spark, data_dir, "model_scores")
     store = LatestStore(spark, job_dir(spark, "latest_scores", run_id), ["lead_id", "model_seed"], "scored_at",
@@ -275,7 +301,7 @@ def merge_latest_scores(
         edges = [lo + step * i for i in range(n_slices)] + [hi + dt.timedelta(microseconds=1)]
         for i in slice_ids if slice_ids is not None else range(n_slices):
             part = scores.where((F.col("scored_at") >= F.lit(edges[i])) & (F.col("scored_at") < F.lit(edges[i + 1])))
-            store.merge(i, part)
+            store.merge(part)
     out = store.read()
     if out is None:
         return spark.createDataFrame([], "lead_id string, model_seed int, score double, scored_at timestamp_ntz")

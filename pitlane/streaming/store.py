@@ -58,17 +58,17 @@ def touch(spark: SparkSession, path: str) -> None:
     fs.create(hpath, True).close()
 
 
-def commit_log(spark: SparkSession, path: str) -> list[tuple[int, int]]:
-    """(sequence, batch id) of every committed batch, in commit order."""
+def commit_log(spark: SparkSession, path: str) -> list[tuple[int, str]]:
+    """(sequence, batch name) of every committed batch, in commit order."""
     out = []
     for n in list_names(spark, f"{path}/commits"):
         seq, _, batch = n.partition("_")
-        if seq.isdigit() and batch.lstrip("-").isdigit():
-            out.append((int(seq), int(batch)))
+        if seq.isdigit():
+            out.append((int(seq), batch))
     return sorted(out)
 
 
-def next_sequence(log: list[tuple[int, int]]) -> int:
+def next_sequence(log: list[tuple[int, str]]) -> int:
     return log[-1][0] + 1 if log else 0
 
 
@@ -87,7 +87,7 @@ class KeyedStore:
     merges: dict[str, str]
     id_column: str
 
-    def committed(self) -> list[int]:
+    def committed(self) -> list[str]:
         return [b for _, b in commit_log(self.spark, self.path)]
 
     def read(self) -> DataFrame | None:
@@ -101,7 +101,7 @@ class KeyedStore:
         paths = [f"{self.path}/ledger/batch={b}" for b in done]
         return self.spark.read.parquet(*paths)
 
-    def merge(self, batch_id: int, rows: DataFrame, partials) -> bool:
+    def merge(self, batch_id: int | str, rows: DataFrame, partials) -> bool:
         """Merge one batch; returns False when the batch was already committed.
 
         ``rows`` carries ``id_column`` and the key; ids already in the ledger
@@ -109,7 +109,7 @@ class KeyedStore:
         remaining rows into one row per key with the merged value columns.
         """
         log = commit_log(self.spark, self.path)
-        if batch_id in {b for _, b in log}:
+        if str(batch_id) in {b for _, b in log}:
             return False
         seq = next_sequence(log)
         rows = rows.dropDuplicates([self.id_column])
@@ -140,7 +140,8 @@ class LatestStore:
 
     Taking the latest is idempotent and order-free, so replays and any
     batching give the same table; rows tied on the order column must be
-    identical. Versions and commit markers work as in ``KeyedStore``.
+    identical. Versions and commit markers work as in ``KeyedStore``, but no
+    batch is skipped, so rows that arrive late are merged too.
     """
 
     spark: SparkSession
@@ -158,14 +159,11 @@ class LatestStore:
             *self.key, *[F.col(f"_best.{c}").alias(c) for c in (self.order_column, *self.values)]
         )
 
-    def merge(self, batch_id: int, rows: DataFrame) -> bool:
-        log = commit_log(self.spark, self.path)
-        if batch_id in {b for _, b in log}:
-            return False
-        seq = next_sequence(log)
+    def merge(self, rows: DataFrame) -> None:
+        """Merge rows, whether or not some were merged before: the latest row of a key stays the same."""
+        seq = next_sequence(commit_log(self.spark, self.path))
         new = self._latest(rows.select(*self.key, self.order_column, *self.values))
         old = self.read()
         table = new if old is None else self._latest(old.unionByName(new))
         table.write.mode("overwrite").parquet(f"{self.path}/state/s={seq}")
-        touch(self.spark, f"{self.path}/commits/{seq}_{batch_id}")
-        return True
+        touch(self.spark, f"{self.path}/commits/{seq}_scores")

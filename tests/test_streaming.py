@@ -87,7 +87,7 @@ def test_stream_many_files_and_restart(spark, odd_dir):
 
 def test_cutoff_snapshot_many_files(spark, small_dir):
     folder, _ = _split_log(spark, small_dir, 8)
-    out = activity.stream_cutoff_snapshots(spark, small_dir, source=folder, max_files_per_trigger=1)
+    out = activity.stream_cutoff_snapshots(spark, small_dir, source=folder, max_files_per_trigger=1, log_complete=True)
     assert out.count() == out.select("lead_id").distinct().count()
     _assert_same(out, ST.STREAMING_CUTOFF_SNAPSHOT_SQL, small_dir)
 
@@ -104,3 +104,41 @@ def test_upsert_slices_out_of_order(spark, small_dir):
     activity.upsert_by_arrival(spark, small_dir, n_slices=4, run_id=run, slice_ids=[3, 0])
     out = activity.upsert_by_arrival(spark, small_dir, n_slices=4, run_id=run, slice_ids=[2, 1, 3])
     _assert_same(out, ST.FEATURE_STORE_UPSERT_SQL, small_dir)
+
+
+@pytest.fixture
+def growing(spark, small_dir, tmp_path):
+    """Data folders with part of both logs and with all of them; the missing scores are of any time."""
+    half = f"{tmp_path}/half"
+    for name in ("train_leads", "test_leads", "lead_events", "model_scores"):
+        rows = tables.read_table(spark, small_dir, name)
+        if name == "lead_events":
+            first, last = rows.agg(F.min("logged_at"), F.max("logged_at")).first()
+            rows = rows.where(F.col("logged_at") <= F.lit(first + (last - first) / 2))
+        if name == "model_scores":
+            rows = rows.where(F.xxhash64("lead_id") % 2 == 0)
+        rows.write.parquet(f"{half}/{name}.parquet")
+    return half, small_dir
+
+
+def test_resumed_tables_take_what_a_grown_log_adds(spark, growing):
+    half, whole = growing
+    run = "grown-" + os.urandom(4).hex()
+    before = activity.upsert_by_arrival(spark, half, run_id=run).count()
+    _assert_same(activity.upsert_by_arrival(spark, whole, run_id=run), ST.FEATURE_STORE_UPSERT_SQL, whole)
+    assert before > 0
+    activity.merge_latest_scores(spark, half, run_id=run)
+    _assert_same(activity.merge_latest_scores(spark, whole, run_id=run), ST.LATEST_SCORE_MERGE_SQL, whole)
+
+
+def test_leads_that_the_log_has_not_passed_wait(spark, small_dir):
+    folder, paths = _split_log(spark, small_dir, 4)
+    staged = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for p in paths[:3]:
+        os.rename(p, f"{staged}/{os.path.basename(p)}")
+    run = "wait-" + os.urandom(4).hex()
+    first = activity.stream_cutoff_snapshots(spark, small_dir, source=staged, run_id=run).count()
+    os.rename(paths[3], f"{staged}/{os.path.basename(paths[3])}")
+    out = activity.stream_cutoff_snapshots(spark, small_dir, source=staged, run_id=run, log_complete=True)
+    assert first < out.count() == out.select("lead_id").distinct().count()
+    _assert_same(out, ST.STREAMING_CUTOFF_SNAPSHOT_SQL, small_dir)
