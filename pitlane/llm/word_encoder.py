@@ -14,6 +14,8 @@ import numpy as np
 
 #: Characters that some versions of Unicode count as white space and others do not.
 UNSURE = "\u180e\u200b\u2060\ufeff"
+#: How a byte-level vocabulary writes a space.
+SPACE = "\u0120"
 
 
 def _solid(char: str) -> bool:
@@ -21,22 +23,27 @@ def _solid(char: str) -> bool:
 
 
 class _Words(dict):
-    """Number of each word; 0 marks one that must not be encoded apart."""
+    """Number of each word; 0 marks one that must not be encoded apart.
+
+    ``new`` lists the pieces numbered since it was last emptied: words with the space before them, and
+    pieces that stand as they are.
+    """
 
     def __init__(self) -> None:
         super().__init__()
-        self.new: list[str] = []
+        self.new: list[str | tuple[str]] = []
         self.count = 1
 
     def __missing__(self, word: str | tuple[str]) -> int:
-        literal = isinstance(word, tuple)  # a piece as it stands, without a space before it
-        if not literal and not (word and _solid(word[0]) and _solid(word[-1])):
-            number = 0
+        if type(word) is tuple:  # a piece as it stands, without a space before it
+            self.new.append(word)
+        elif word and word == word.strip() and word[0] not in UNSURE and word[-1] not in UNSURE:
+            self.new.append(word)
         else:
-            self.new.append(word[0] if literal else f" {word}")
-            number = self.count
-            self.count += 1
-        self[word] = number
+            self[word] = 0
+            return 0
+        number = self[word] = self.count
+        self.count += 1
         return number
 
 
@@ -49,6 +56,9 @@ class WordEncoder:
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.encode_special_tokens = True
+        tokens = self.tokenizer.get_vocab()
+        self.spaced = np.zeros(max(tokens.values(), default=0) + 1, bool)
+        self.spaced[[i for token, i in tokens.items() if token.startswith(SPACE)]] = True
         self.most_words = most_words
         self._forget()
 
@@ -57,16 +67,27 @@ class WordEncoder:
         self.ids = np.empty(0, np.uint32)
         self.ends = np.zeros(1, np.int64)
 
-    def _encode(self, pieces: list[str]) -> list[list[int]]:
-        return [e.ids for e in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
+    def _encode(self, pieces: list[str]) -> list[np.ndarray]:
+        return [np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
 
     def _learn(self) -> None:
+        """Encode the new pieces. Words go in as one text, since only their first tokens begin with a space."""
         new, self.words.new = self.words.new, []
+        whole = [k for k, piece in enumerate(new) if type(piece) is tuple]
         parts, ends = [self.ids], [self.ends]
-        for at in range(0, len(new), 20_000):
-            ids = self._encode(new[at : at + 20_000])
-            parts.append(np.fromiter((i for x in ids for i in x), np.uint32))
-            ends.append(ends[-1][-1] + np.cumsum([len(x) for x in ids]))
+
+        def add(ids: np.ndarray, sizes: np.ndarray) -> None:
+            parts.append(ids)
+            ends.append(ends[-1][-1] + np.cumsum(sizes))
+
+        start = 0
+        for at, ids in zip([*whole, len(new)], [*self._encode([new[k][0] for k in whole]), None]):
+            for low in range(start, at, 5_000):
+                words = self._encode([" " + " ".join(new[low : min(low + 5_000, at)])])[0]
+                add(words, np.diff(np.append(np.flatnonzero(self.spaced[words]), len(words))))
+            if ids is not None:
+                add(ids, np.array([len(ids)]))
+            start = at + 1
         self.ids, self.ends = np.concatenate(parts), np.concatenate(ends)
 
     def _numbers(self, text: str) -> np.ndarray:
