@@ -36,12 +36,11 @@ class WordVectors:
     def __init__(self, texts: list[str], least: int = 3) -> None:
         random = np.random.default_rng(SEED)
         self.vectors = random.choice([-1.0, 0.0, 1.0], (INDEX, DIMENSIONS), p=[0.1, 0.8, 0.1]).astype(np.float32)
-        tokens = [TOKEN.findall(t) for t in texts]
-        counts = Counter(word for words in tokens for word in words)
+        counts = Counter(word for text in texts for word in TOKEN.findall(text))
         learned = {word: INDEX + n for n, word in enumerate(sorted(w for w, n in counts.items() if n >= least))}
         self.words = dict(learned)
         sums = np.zeros((len(learned), DIMENSIONS), np.float32)
-        for words in tokens:
+        for words in map(TOKEN.findall, texts):  # found again, since all at once would fill the memory
             own = np.array([learned.get(w, -1) for w in words], np.int64)
             index = self.vectors[[self._index(w) for w in words]].reshape(-1, DIMENSIONS)
             near = np.zeros_like(index)
