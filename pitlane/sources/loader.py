@@ -1,4 +1,4 @@
-"""Typed copies of the lead and event tables.
+"""Typed copies of the lead and event tables, and import of tables delivered as CSV.
 
 Reading with the declared schemas fails on a missing column or a stored
 type that differs; NaN in double columns becomes NULL; the event log keeps
@@ -42,3 +42,15 @@ def load_typed(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     return spark.createDataFrame(
         report, "table_name string, rows_read bigint, rows_written bigint, nan_to_null bigint"
     )
+
+
+def import_csv(spark: SparkSession, csv_dir: str, data_dir: str, names: tuple[str, ...] = LOADED) -> None:
+    """Write ``{name}.csv`` of each table as the Parquet table that every job reads.
+
+    The files have a header that names the declared columns in their order; an empty cell is NULL. A
+    header that differs, or a cell that does not fit its column's type, raises. Existing tables are kept:
+    importing over one raises too.
+    """
+    for name in names:
+        reader = spark.read.schema(tables.SCHEMAS[name]).options(header=True, enforceSchema=False, mode="FAILFAST")
+        reader.csv(f"{csv_dir.rstrip('/')}/{name}.csv").write.parquet(tables.table_path(data_dir, name))
