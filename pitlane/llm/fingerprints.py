@@ -1,7 +1,8 @@
 """Document fingerprints that tell how much of one text is in another.
 
-A fingerprint keeps every shingle hash below a fixed fraction of all possible hashes, so its length
-follows the text's and two fingerprints can be merged or compared whatever the sizes of their texts.
+A fingerprint keeps every shingle hash of its text, so likeness is exact for short texts too, and two
+fingerprints can be merged or compared whatever the sizes of their texts. ``sketch`` can also keep just a
+fixed fraction of all possible hashes, for callers who prefer small fingerprints of long texts.
 """
 
 from __future__ import annotations
@@ -18,16 +19,16 @@ from pyspark.sql import functions as F
 from pitlane.llm.shingles import ShingleHasher
 from pitlane.llm.tables import read, whole_text
 
-#: One in so many hashes is kept.
-SCALE = 8
+#: One in so many hashes is kept. Texts of a few words need them all.
+SCALE = 1
 
 
 def sketch(hashes: np.ndarray, scale: int = SCALE) -> np.ndarray:
-    """The hashes below the threshold, or the smallest one if none is; ``hashes`` are sorted.
+    """The hashes up to the threshold, or the smallest one if none is; ``hashes`` are sorted.
 
     The sketch of two sketches' union is the sketch of the two texts' union.
     """
-    kept = hashes[: np.searchsorted(hashes, np.uint64((1 << 64) // scale))]
+    kept = hashes[: np.searchsorted(hashes, np.uint64(((1 << 64) - 1) // scale), side="right")]
     return kept if len(kept) else hashes[:1]
 
 

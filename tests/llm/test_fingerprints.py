@@ -36,3 +36,14 @@ def test_sketches_tell_containment_of_very_unequal_texts():
     both = fp.sketch(hasher.hashes(" ".join(words[:9_000]) + " . " + " ".join(words[9_000:])))
     parts = [fp.sketch(hasher.hashes(" ".join(x))) for x in (words[:9_000], words[9_000:])]
     assert len(np.setdiff1d(np.union1d(*parts), both)) == 0
+
+
+def test_short_texts_have_exact_likeness_and_fingerprints_of_their_own(spark):
+    texts = [" ".join(f"w{k * step % 97}" for k in range(1, 13)) for step in range(1, 41)]
+    rows = fp.fingerprint_edits(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")).orderBy("doc_id").collect()
+    shingles = lambda text: {tuple(text.split()[k : k + 5]) for k in range(len(text.split()) - 4)}
+    for row, text, following in zip(rows, texts, texts[1:] + texts[:1]):
+        cut = len(text) // 4
+        a, b = shingles(text), shingles(text[: len(text) - cut] + following[:cut])
+        assert row.near_edited == pytest.approx(len(a & b) / len(a | b))
+    assert len({row.fingerprint for row in rows}) == len(texts)
