@@ -33,6 +33,8 @@ DIGIT = re.compile("[0-9]")
 #: Wide generators: runs of digit groups, words around an at sign, and spelt-out addresses.
 DIGIT_GROUPS = re.compile(r"[+(]?[0-9]++(?:[ ().-]{1,2}[0-9]++)*+")
 SPELT = re.compile(r"(?<!\w)[\w.]{1,64}+ ?[(\[]at[)\]] ?\w{1,64}+(?: ?[(\[]dot[)\]] ?\w{1,64}+)++")
+#: Ways to spell out the at sign and the dots of an address.
+SPELLINGS = ((" (at) ", " (dot) "), ("(at)", "(dot)"), (" [at] ", " [dot] "), ("[at]", "[dot]"))
 LEAST_DIGITS = 7
 HINTS = re.compile(r"(?i)(?:mail|contact)|(?:tel|phone|call|mobile)|(?:card|visa|credit)|(?:ip|host|server)")
 TRAINING_TEXTS = 8_000
@@ -41,7 +43,7 @@ PRECISION = 0.98
 LEAST_PROOF = 20
 SEED = 42
 #: Numbers that describe a proposed span.
-FEATURES = 14
+FEATURES = 15
 
 
 def passes_luhn(digits: str) -> bool:
@@ -95,7 +97,32 @@ def features(text: str, start: int, end: int) -> list[int]:
     hint = list(HINTS.finditer(before))
     signs = [span.count(c) for c in "@+(-. "]
     around = [(0 if not c else 1 if c.isspace() else 2 if c.isalnum() else 3) for c in (before[-1:], after)]
-    return [sum(groups), len(groups), groups[0], groups[-1], max(groups), *signs, *around, 1 + len(hint[-1][0]) if hint else 0]
+    letters = sum(map(str.isalpha, span))
+    return [letters, sum(groups), len(groups), groups[0], groups[-1], max(groups), *signs, *around, 1 + len(hint[-1][0]) if hint else 0]
+
+
+def examples(text: str) -> Iterator[tuple[int, int, str, list[int]]]:
+    """Start, end, kind (empty for none) and features of the spans to learn from.
+
+    The strict pattern finds every address with an at sign, so trees are needed for spelt-out ones alone.
+    No check tells which of those are real: they teach nothing themselves, and each strict address is
+    learned as it would look spelt out, with some more digits, since a table's addresses may all have few.
+    """
+    base = base_spans(text)
+    for start, end in proposed_spans(text):
+        span = text[start:end]
+        if "@" in span:
+            at, dot = SPELLINGS[start % len(SPELLINGS)]
+            local, domain = span.split("@")
+            local += "7" * (start % 13)
+            before = text[max(0, start - 24) : start]
+            rewritten = before + local + at + domain.replace(".", dot) + text[end : end + 1]
+            match = SPELT.search(rewritten, len(before))
+            if match:
+                yield start, end, "email", features(rewritten, *match.span())
+        elif not SPELT.fullmatch(span):
+            kind = next((k for k, s, e in base if 2 * (min(e, end) - max(s, start)) > max(e - s, end - start)), "")
+            yield start, end, kind, features(text, start, end)
 
 
 class SpanModel:
@@ -115,7 +142,9 @@ class SpanModel:
             last = np.append(sure[order][1:] < sure[order][:-1], True)  # equal probabilities stand or fall together
             good = np.flatnonzero(last & (right >= PRECISION) & (np.arange(len(order)) + 1 >= LEAST_PROOF))
             if len(good):
-                self.trees[kind] = trees, max(0.5, float(sure[order][good[-1]]))
+                # Half way to the next lower probability: both sides of that gap are equally unproven.
+                border = np.append(sure[order], 0.0)[good[-1] : good[-1] + 2].mean()
+                self.trees[kind] = trees, max(0.5, float(border))
 
     def spans(self, text: str) -> list[Span]:
         """The base spans and those the trees add, by kind, then start; added ones overlap no other."""
@@ -139,10 +168,7 @@ def learn(df: DataFrame, most_texts: int = TRAINING_TEXTS) -> SpanModel:
         for batch in rows:
             out = []
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
-                base = base_spans(text)
-                for start, end in proposed_spans(text):
-                    kind = next((k for k, s, e in base if 2 * (min(e, end) - max(s, start)) > max(e - s, end - start)), "")
-                    out.append({"doc_id": doc_id, "start": start, "end": end, "kind": kind, "x": features(text, start, end)})
+                out += [dict(zip(schema.names, (doc_id, *example))) for example in examples(text)]
             yield pa.RecordBatch.from_pylist(out, schema=schema)
 
     schema = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("end", pa.int64()), ("kind", pa.string()), ("x", pa.list_(pa.int32()))])

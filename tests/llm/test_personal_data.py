@@ -67,3 +67,13 @@ def test_without_proof_nothing_is_added(spark, odd_documents):
     for documents in (odd_documents, odd_documents.limit(0)):
         model = pd_.learn(documents)
         assert not model.trees and pd_.find_personal_data(documents, model).count() == documents.count()
+
+
+def test_spelt_out_addresses_are_found_where_the_sample_holds_them(spark):
+    # Invented people; none is real.
+    forms = ("user{0} (at) example (dot) com", "user{0}[at]mail[dot]example[dot]org")
+    rows = [(1000 + k, f"please write to {forms[k % 2].format(k)} today") for k in range(200)]
+    spelt = spark.createDataFrame(rows, "doc_id bigint, text string")
+    documents = made_documents(spark).union(spelt)
+    texts = {r.doc_id: r.text for r in pd_.redact(documents, pd_.learn(documents)).collect()}
+    assert {texts[doc_id] for doc_id, _ in rows} == {"please write to [EMAIL] today"}
