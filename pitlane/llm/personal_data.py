@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitlane.llm.boosted_trees import BoostedTrees
-from pitlane.llm.tables import bounded_sample, read, whole_text
+from pitlane.llm.tables import hash_fraction, read, whole_text
+from pitlane.session import cut_lineage
 
 Span = tuple[str, int, int]
 KINDS = ("email", "ip", "card", "phone")
@@ -38,6 +39,8 @@ SPELLINGS = ((" (at) ", " (dot) "), ("(at)", "(dot)"), (" [at] ", " [dot] "), ("
 LEAST_DIGITS = 7
 HINTS = re.compile(r"(?i)(?:mail|contact)|(?:tel|phone|call|mobile)|(?:card|visa|credit)|(?:ip|host|server)")
 TRAINING_TEXTS = 8_000
+#: As many texts more for each kind, chosen among those that hold a base span of it.
+KIND_TEXTS = 2_000
 PRECISION = 0.98
 #: Fewer spans of a kind than this on the texts held back set no threshold.
 LEAST_PROOF = 20
@@ -161,8 +164,38 @@ class SpanModel:
         return sorted(base + added, key=lambda s: (KINDS.index(s[0]), *s[1:]))
 
 
-def learn(df: DataFrame, most_texts: int = TRAINING_TEXTS) -> SpanModel:
-    """Learn from the spans of about ``most_texts`` documents at most what personal data looks like."""
+def training_texts(df: DataFrame, most_texts: int, kind_texts: int) -> DataFrame:
+    """``doc_id`` and ``text`` of a bounded sample in which kinds that are rare in the table are not rare.
+
+    About ``most_texts`` documents of any content, and for each kind about ``kind_texts`` of all documents
+    that hold a base span of it. Repeated rows count once.
+    """
+
+    def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in rows:
+            keys, texts = batch.column("key").to_pylist(), batch.column("text").to_pylist()
+            found = [(key, kind) for key, text in zip(keys, texts) for kind in sorted({k for k, _, _ in base_spans(text)})]
+            yield pa.RecordBatch.from_pydict({"key": [f[0] for f in found], "kind": [f[1] for f in found]}, schema=schema)
+
+    schema = pa.schema([("key", pa.int64()), ("kind", pa.string())])
+    texts = df.select("doc_id", whole_text()).withColumn("key", F.xxhash64("doc_id", "text"))
+    total = df.count()
+    if total <= most_texts:
+        return texts.dropDuplicates(["key"]).drop("key")
+    place = hash_fraction(F.col("key"), SEED)
+    holders = cut_lineage(texts.select("key", "text").mapInArrow(batches, "key bigint, kind string").distinct())
+    counts = {row.kind: row["count"] for row in holders.groupBy("kind").count().collect()}
+    chosen = F.lit(False)
+    for kind, count in counts.items():
+        chosen |= (F.col("kind") == kind) & (place < kind_texts / count)
+    # At most a few times ``kind_texts`` keys, whatever the size of the table.
+    chosen = holders.where(chosen).select("key").distinct().withColumn("chosen", F.lit(True))
+    sample = texts.join(F.broadcast(chosen), "key", "left").where(F.col("chosen") | (place < most_texts / total))
+    return sample.dropDuplicates(["key"]).select("doc_id", "text")
+
+
+def learn(df: DataFrame, most_texts: int = TRAINING_TEXTS, kind_texts: int = KIND_TEXTS) -> SpanModel:
+    """Learn what personal data looks like from the spans of a bounded sample, see ``training_texts``."""
 
     def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in rows:
@@ -172,8 +205,7 @@ def learn(df: DataFrame, most_texts: int = TRAINING_TEXTS) -> SpanModel:
             yield pa.RecordBatch.from_pylist(out, schema=schema)
 
     schema = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("end", pa.int64()), ("kind", pa.string()), ("x", pa.list_(pa.int32()))])
-    sample = bounded_sample(df, "doc_id", most_texts, SEED).select("doc_id", whole_text())
-    found = sample.mapInArrow(batches, "doc_id bigint, start bigint, end bigint, kind string, x array<int>").toPandas()
+    found = training_texts(df, most_texts, kind_texts).mapInArrow(batches, "doc_id bigint, start bigint, end bigint, kind string, x array<int>").toPandas()
     found = found.sort_values(["doc_id", "start", "end", "kind"])
     return SpanModel(np.array(found.x.tolist(), np.int64).reshape(len(found), FEATURES), found.kind.to_numpy())
 

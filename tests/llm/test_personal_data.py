@@ -77,3 +77,14 @@ def test_spelt_out_addresses_are_found_where_the_sample_holds_them(spark):
     documents = made_documents(spark).union(spelt)
     texts = {r.doc_id: r.text for r in pd_.redact(documents, pd_.learn(documents)).collect()}
     assert {texts[doc_id] for doc_id, _ in rows} == {"please write to [EMAIL] today"}
+
+
+def test_a_kind_that_is_rare_in_the_table_is_learned(spark):
+    # Invented numbers; none is real.
+    rare = [(k, f"call +49 30 {k * 7919 % 10**8:08d} now") for k in range(0, 20_000, 200)]
+    rare += [(k + 1, f"lot {k} of {k * 31}") for k in range(0, 20_000, 4)]
+    documents = spark.createDataFrame(rare, "doc_id bigint, text string")
+    model = pd_.learn(documents, most_texts=500)
+    assert "phone" in model.trees
+    assert model.spans("call 30 12345678 now") == [("phone", 5, 16)]
+    assert pd_.training_texts(documents, 500, 20).count() < 700
