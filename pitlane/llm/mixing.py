@@ -91,7 +91,7 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: i
 
 
 def mixed_blocks(sources: DataFrame) -> DataFrame:
-    """The mix: the ``source`` and ``block`` in each ``slot`` of each ``shard``."""
+    """The mix: the ``source`` and ``block`` in each ``slot`` of each ``shard``, and the number of ``all_slots``."""
     in_order = Window.orderBy(F.col("source").asc_nulls_last())
     offset = F.sum("slots").over(in_order) - F.col("slots")
     sources = sources.where("slots > 0").select(
@@ -107,6 +107,7 @@ def mixed_blocks(sources: DataFrame) -> DataFrame:
     return turns.select(
         F.floor(F.col("place") / SHARD_BLOCKS).alias("shard"),
         F.pmod(F.col("place"), F.lit(SHARD_BLOCKS)).alias("slot"),
+        "all_slots",
         "source",
         permuted(index, F.col("blocks"), F.lit(SEED), F.col("source"), times).alias("block"),
     )
@@ -116,7 +117,7 @@ def mix(df: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Mix all documents. Returns the documents' places and the mix.
 
     Documents: ``doc_id``, ``source``, ``text_hash``, ``size`` in words, ``first`` word in the source's
-    stream, ``source_size``, ``target``. Mix: ``shard``, ``slot``, ``source``, ``block``, and for each
+    stream, ``source_size``, ``target``. Mix: ``shard``, ``slot``, ``all_slots``, ``source``, ``block``, and for each
     document in the block ``start`` and ``words``, the part of its stream that the slot takes.
     A missing text has no words; rows that repeat are documents of their own; a missing source is one.
     """
@@ -135,7 +136,7 @@ def mix(df: DataFrame) -> tuple[DataFrame, DataFrame]:
     slots = mixed_blocks(sources).alias("b")
     same = F.col("b.source").eqNullSafe(F.col("p.source")) & (F.col("b.block") == F.col("p.block"))
     # Slots come from a few rows of sources, so Spark takes them for small; they grow with the corpus.
-    return documents, slots.hint("merge").join(pieces, same).select("shard", "slot", "b.source", "b.block", "first", "start", "words")
+    return documents, slots.hint("merge").join(pieces, same).select("shard", "slot", "all_slots", "b.source", "b.block", "first", "start", "words")
 
 
 def words_taken(df: DataFrame) -> DataFrame:
@@ -154,12 +155,15 @@ def mixed_documents(df: DataFrame) -> DataFrame:
 
     A part's text runs from its first word up to the next part's, so a document's parts taken once join
     to its whole text. Documents without words have no part. ``n_chars`` counts the part's characters.
+    The rows come in the order of the mix, by shard and slot, so the parts of a block stand together.
     """
     documents, slots = mix(df)
-    parts = slots.groupBy("source", "first", "start", "words").count().alias("p")
+    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    slots = slots.withColumn("place", F.col("shard") * SHARD_BLOCKS + F.col("slot"))
+    parts = slots.groupBy("source", "first", "start", "words", "all_slots").agg(F.collect_list("place").alias("places")).alias("p")
     same = F.col("d.source").eqNullSafe(F.col("p.source")) & (F.col("d.first") == F.col("p.first")) & (F.col("size") > 0)
     part = F.struct(
-        (F.col("start") - F.col("d.first") + 1).cast("int").alias("word"), F.col("words").cast("int").alias("words"), "count"
+        (F.col("start") - F.col("d.first") + 1).cast("int").alias("word"), F.col("words").cast("int").alias("words"), "start", "all_slots", "places"
     )
     key = lambda text_hash: F.struct("doc_id", F.col("source").alias("source"), text_hash.alias("text_hash")).alias("_key")
     cuts = documents.alias("d").join(parts, same).select("doc_id", "d.source", "text_hash", part.alias("part"))
@@ -169,8 +173,11 @@ def mixed_documents(df: DataFrame) -> DataFrame:
     words = F.regexp_extract_all(F.col("text"), F.lit(WORD_AND_SPACE), F.lit(0))
     rows = rows.withColumn("_words", words).withColumn("_part", F.explode("_parts"))
     rows = rows.withColumn("text", F.array_join(F.slice("_words", F.col("_part.word"), F.col("_part.words")), ""))
-    rows = rows.withColumn("_time", F.explode(F.sequence(F.lit(1).cast("long"), F.col("_part.count"))))
-    return rows.withColumn("n_chars", F.length("text").cast("long")).select(df.columns)
+    rows = rows.withColumn("n_chars", F.length("text").cast("long"))
+    rows = rows.select(*df.columns, F.col("_part.start").alias("_start"), F.col("_part.all_slots").alias("_all"), F.explode("_part.places").alias("_place"))
+    # Slots are evenly filled, so equal ranges of them need no sampling of the texts.
+    rows = rows.repartitionById(partitions, F.floor(F.col("_place") * partitions / F.col("_all")).cast("int"))
+    return rows.sortWithinPartitions("_place", "_start").select(df.columns)
 
 
 def document_words_taken(spark: SparkSession, data_dir: str) -> DataFrame:

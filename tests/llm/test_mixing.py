@@ -61,6 +61,14 @@ def test_the_mix_as_documents_has_the_words_taken(spark, documents):
     assert mixed == +taken
 
 
+def test_the_mix_as_documents_comes_in_the_order_of_its_slots(spark, documents, tmp_path):
+    mixing.mixed_documents(documents).write.parquet(f"{tmp_path}/mixed")
+    files = sorted((tmp_path / "mixed").glob("part-*.parquet"))
+    written = [(r.source, len(r.text.split())) for f in files for r in spark.read.parquet(str(f)).collect()]
+    slots = mixing.mix(documents)[1].orderBy("shard", "slot", "start").collect()
+    assert written == [(r.source, r.words) for r in slots]
+
+
 def test_odd_and_empty_tables(spark, odd_documents):
     assert mixing.words_taken(odd_documents).count() == odd_documents.count()
     assert mixing.mixed_documents(odd_documents).columns == odd_documents.columns
