@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from pitlane.llm import byte_bpe, mixing, near_copies, personal_data, quality
 from pitlane.llm.tables import read
-from pitlane.session import job_dir
+from pitlane.session import cut_lineage, job_dir
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -24,10 +24,13 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of copies and near copies, the one with the smallest id.
 
-    Documents without an id cannot be told apart and stay.
+    Ids may be missing, repeated or shared by different texts, so every row gets a number in their order.
     """
-    classes = near_copies.near_copies(docs).where("doc_id <> class_id").select("doc_id").distinct()
-    return docs.join(classes, "doc_id", "left_anti").select(docs.columns)
+    order = F.col("doc_id").asc_nulls_last(), F.col("text")
+    rows = cut_lineage(docs.orderBy(*order).withColumn("_row", F.monotonically_increasing_id()))
+    classes = near_copies.near_copies(rows.select(F.col("_row").alias("doc_id"), "text"))
+    kept = classes.where("doc_id = class_id").select(F.col("doc_id").alias("_row"))
+    return rows.join(kept, "_row").select(docs.columns)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

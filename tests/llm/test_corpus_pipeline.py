@@ -19,3 +19,11 @@ def test_an_empty_table_passes_all_stages(spark, small_dir):
     for _, stage in corpus_pipeline.STAGES:
         docs = stage(spark, docs, small_dir).checkpoint()
         assert docs.isEmpty()
+
+
+def test_one_row_of_each_group_of_copies_stays_whatever_the_ids(spark):
+    a, b, c = (" ".join(f"{letter}{k}" for k in range(40)) for letter in "abc")
+    rows = [(1, a), (1, a), (2, a), (2, b), (3, b + " end"), (None, c), (None, c), (None, a)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    kept = corpus_pipeline.drop_near_copies(spark, docs, "").collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([(1, a), (2, b), (None, c)], key=str)
