@@ -105,11 +105,11 @@ class ByteTable:
 Batches = Iterator[pa.RecordBatch]
 
 
-def _encoding(model: str, keep: list[str], table: ByteTable | None = None) -> Callable[[Batches], Batches]:
+def _encoding(model: str, keep: list[str], table: ByteTable | None = None, most_words: int = 1_000_000) -> Callable[[Batches], Batches]:
     added = ["ids", "starts", "ends"] if table else ["ids"]
 
     def batches(rows: Batches) -> Batches:
-        words = encoder(model)
+        words = encoder(model, most_words)
         for batch in rows:
             texts = batch.column("_text").to_pylist()
             for start, end in text_slices(texts):
@@ -135,17 +135,18 @@ def _decoding(table: ByteTable, keep: list[str]) -> Callable[[Batches], Batches]
     return batches
 
 
-def encode(df: DataFrame, ranks: dict[bytes, int], keep: list[str], offsets: bool = False) -> DataFrame:
+def encode(df: DataFrame, ranks: dict[bytes, int], keep: list[str], offsets: bool = False, most_words: int = 1_000_000) -> DataFrame:
     """The token ids of each row's whole text, as little-endian unsigned 32-bit integers.
 
     Returns the ``keep`` columns and ``ids`` (binary); with ``offsets`` also ``starts`` and ``ends``,
     the ids' character ranges in the same format. A missing text counts as empty and has no ids.
     Rows are neither dropped nor merged; other columns of ``df`` are ignored, whatever their names.
+    A Python worker remembers up to ``most_words`` distinct words, which costs it some 200 bytes for each.
     """
     source = df.select(*keep, whole_text().alias("_text"))
     added = [F.lit(b"").alias(c) for c in (["ids", "starts", "ends"] if offsets else ["ids"])]
     table = ByteTable(ranks) if offsets else None
-    return source.mapInArrow(_encoding(tokenizer_json(ranks), keep, table), source.select(*keep, *added).schema)
+    return source.mapInArrow(_encoding(tokenizer_json(ranks), keep, table, most_words), source.select(*keep, *added).schema)
 
 
 def decode(df: DataFrame, ranks: dict[bytes, int], keep: list[str]) -> DataFrame:
@@ -157,12 +158,17 @@ def decode(df: DataFrame, ranks: dict[bytes, int], keep: list[str]) -> DataFrame
     return df.select(*{*keep, "ids"}).mapInArrow(_decoding(ByteTable(ranks), keep), schema)
 
 
+def multilingual_ranks() -> dict[bytes, int]:
+    """The multilingual ranks in the folder that TOKENIZER_DIR names."""
+    return read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
+
+
 def encoded_and_decoded(df: DataFrame, ranks_path: str | None = None) -> DataFrame:
     """``doc_id``, ``ids`` and ``decoded`` of every document, in one pass over the texts.
 
-    ``ranks_path`` defaults to the multilingual ranks in the folder that TOKENIZER_DIR names.
+    ``ranks_path`` defaults to the multilingual ranks.
     """
-    ranks = read_ranks(ranks_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
+    ranks = read_ranks(ranks_path) if ranks_path else multilingual_ranks()
     encoding = _encoding(tokenizer_json(ranks), ["doc_id"])
     decoding = _decoding(ByteTable(ranks), ["doc_id", "ids"])
     source = df.select("doc_id", whole_text().alias("_text"))

@@ -2,15 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitlane.session import cut_lineage
 
 
+#: The neighbours of a node are dealt to so many groups, so that a node with very many takes more than one task.
+GROUPS = 32
+
+
 def _smallest(edges: DataFrame) -> DataFrame:
     """Adds ``low``, the smallest of a node ``a`` and its neighbours ``b``; combined before the shuffle."""
-    return edges.join(edges.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("low")), "a")
+    edges = edges.withColumn("group", F.pmod(F.xxhash64("b"), F.lit(GROUPS)))
+    groups = edges.groupBy("a", "group").agg(F.least(F.min("b"), F.first("a")).alias("low"))
+    groups = groups.withColumn("low", F.min("low").over(Window.partitionBy("a")))
+    return edges.join(groups, ["a", "group"]).drop("group")
 
 
 def components(edges: DataFrame) -> DataFrame:

@@ -134,23 +134,23 @@ def learn(documents: DataFrame, labels: DataFrame, most_texts: int = TRAINING_TE
     return QualityModel(list(found.text), found.quality.to_numpy()) if len(found) else None
 
 
-def score_quality(df: DataFrame, model: QualityModel | None) -> DataFrame:
-    """Adds ``score`` to every row, in place of a column of that name, from its whole text.
+def score_quality(df: DataFrame, model: QualityModel | None, name: str = "score") -> DataFrame:
+    """Adds a score to every row as column ``name``, in place of a column of that name, from its whole text.
 
     A missing text counts as empty, and an empty one gets a score too. Without a model all score 1.
     """
     if model is None:
-        return df.withColumn("score", F.lit(1.0))
-    source = df.drop("score")
+        return df.withColumn(name, F.lit(1.0))
+    source = df.drop(name)
     shared = df.sparkSession.sparkContext.broadcast(model)
 
     def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in rows:
             texts = [t or "" for t in batch.column("text").to_pylist()]
             score = pa.array(shared.value.scores(texts), pa.float64())
-            yield pa.RecordBatch.from_arrays([*batch.columns, score], [*batch.schema.names, "score"])
+            yield pa.RecordBatch.from_arrays([*batch.columns, score], [*batch.schema.names, name])
 
-    return source.mapInArrow(batches, source.withColumn("score", F.lit(0.0)).schema)
+    return source.mapInArrow(batches, source.withColumn(name, F.lit(0.0)).schema)
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:

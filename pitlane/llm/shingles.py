@@ -18,7 +18,7 @@ def mixed(hashes: np.ndarray) -> np.ndarray:
 class ShingleHasher:
     """64-bit hashes of the runs of ``size`` words in texts; remembers the hashes of words it has seen."""
 
-    def __init__(self, size: int = WORDS, most_words: int = 1_000_000) -> None:
+    def __init__(self, size: int = WORDS, most_words: int = 200_000) -> None:
         self.size, self.most_words = size, most_words
         self.words = _WordHashes()
         self.factors = mixed(np.arange(1, size + 1, dtype=np.uint64)) | np.uint64(1)

@@ -121,15 +121,15 @@ class WordEncoder:
         return ids, np.diff(total[np.concatenate([[0], np.cumsum([len(x) for x in numbers])])])
 
 
-_ENCODERS: dict[int, WordEncoder] = {}
+_ENCODERS: dict[tuple[int, int], WordEncoder] = {}
 
 
-def encoder(tokenizer_json: str) -> WordEncoder:
+def encoder(tokenizer_json: str, most_words: int = 1_000_000) -> WordEncoder:
     """This process's encoder for a tokenizer; a Python worker keeps it from task to task."""
-    key = hash(tokenizer_json)
+    key = hash(tokenizer_json), most_words
     if key not in _ENCODERS:
         _ENCODERS.clear()
-        _ENCODERS[key] = WordEncoder(tokenizer_json)
+        _ENCODERS[key] = WordEncoder(tokenizer_json, most_words)
     return _ENCODERS[key]
 
 
