@@ -22,6 +22,7 @@ from pitlane.operators.history import (
     require_unique_leads,
 )
 from pitlane.operators.ranking import within_group_rank
+from pitlane.operators.visits import visits
 from pitlane.session import job_dir
 from pitlane.sources import tables
 
@@ -600,3 +601,35 @@ def event_history_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return EF.wide_event_features(history, vocab)
 
 
+def lead_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each lead's history as site visits, split where the buyer paused for more than 30 minutes."""
+    _, _, history = load_history(spark, data_dir)
+    return visits(history, ("chat_open", "call_click"))
+
+
+LEAD_VISITS_SQL = HISTORY_SQL_PRELUDE + """
+, p AS (SELECT *, lag(event_ts) OVER w AS before FROM hist WINDOW w AS (PARTITION BY lead_id ORDER BY event_ts, event_id)),
+n AS (SELECT *, count(*) FILTER (WHERE before IS NULL OR event_ts - before > INTERVAL 30 MINUTE)
+                OVER (PARTITION BY lead_id ORDER BY event_ts, event_id ROWS UNBOUNDED PRECEDING) AS visit_no FROM p)
+SELECT lead_id, visit_no, min(event_ts) AS visit_start, max(event_ts) AS visit_end, count(*)::BIGINT AS n_events,
+       count(*) FILTER (WHERE event_type IN ('chat_open', 'call_click'))::BIGINT AS n_contacts, min(h) AS hours_before_assignment
+FROM n GROUP BY lead_id, visit_no
+"""
+
+FUNNEL_STAGES = {"view_share": "item_view", "favorite_share": "favorite", "chat_share": "chat_open", "call_share": "call_click"}
+
+
+def lead_event_funnel_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per assignment date, the shares of leads whose history has a view, a favorite, a chat and a call."""
+    train, test, history = load_history(spark, data_dir)
+    reached = [F.max((F.col("event_type") == kind).cast("int")).alias(stage) for stage, kind in FUNNEL_STAGES.items()]
+    leads = all_leads(train, test, "assignment_date").join(history.groupBy("lead_id").agg(*reached), "lead_id", "left")
+    shares = [F.avg(F.coalesce(stage, F.lit(0))).alias(stage) for stage in FUNNEL_STAGES]
+    return leads.groupBy("assignment_date").agg(F.count("*").alias("n_leads"), *shares)
+
+
+LEAD_EVENT_FUNNEL_BY_DAY_SQL = HISTORY_SQL_PRELUDE + ", k AS (SELECT lead_id, " + ", ".join(
+    f"max((event_type = '{kind}')::INT) AS {stage}" for stage, kind in FUNNEL_STAGES.items()
+) + " FROM hist GROUP BY lead_id) SELECT assignment_date, count(*)::BIGINT AS n_leads, " + ", ".join(
+    f"avg(coalesce({stage}, 0)) AS {stage}" for stage in FUNNEL_STAGES
+) + " FROM cutoffs LEFT JOIN k USING (lead_id) GROUP BY assignment_date"

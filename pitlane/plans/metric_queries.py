@@ -19,7 +19,7 @@ from pitlane.session import cut_lineage, job_dir
 from pitlane.sources import sinks, tables
 
 # DuckDB form of the within-group percentile rank of a score column.
-_PCT_RANK = (
+PCT_RANK_SQL = (
     "(rank() OVER (PARTITION BY {g} ORDER BY {s}) - 1 + (count(*) OVER (PARTITION BY {g}, {s}) + 1) / 2.0)"
     " / count(*) OVER (PARTITION BY {g})"
 )
@@ -35,7 +35,7 @@ def _scores_with_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.model_scores(spark, data_dir).join(leads, "lead_id")
 
 
-def _labelled_scores(spark: SparkSession, data_dir: str, *seeds: int) -> DataFrame:
+def labelled_scores(spark: SparkSession, data_dir: str, *seeds: int) -> DataFrame:
     """The seeds' scores of training leads; fails where a label, score or date is missing."""
     wanted = F.col("model_seed").isin(*seeds)
     logged = tables.model_scores(spark, data_dir).where(wanted)
@@ -54,7 +54,7 @@ WITHIN_DAY_PERCENTILE_RANK_SQL = f"""
 WITH s AS (SELECT DISTINCT * FROM model_scores WHERE model_seed = 42),
 leads AS (SELECT lead_id, assignment_date FROM train_leads UNION ALL SELECT lead_id, assignment_date FROM test_leads),
 j AS (SELECT s.lead_id, l.assignment_date, s.score FROM s JOIN leads l USING (lead_id))
-SELECT lead_id, assignment_date, score, {_PCT_RANK.format(g='assignment_date', s='score')} AS pct_rank FROM j
+SELECT lead_id, assignment_date, score, {PCT_RANK_SQL.format(g='assignment_date', s='score')} AS pct_rank FROM j
 """
 
 
@@ -74,7 +74,7 @@ RANK_BLEND_SQL = f"""
 WITH s AS (SELECT DISTINCT * FROM model_scores WHERE model_seed IN (42, 2026, 17)),
 leads AS (SELECT lead_id, assignment_date FROM train_leads UNION ALL SELECT lead_id, assignment_date FROM test_leads),
 j AS (SELECT s.lead_id, s.model_seed, l.assignment_date, s.score FROM s JOIN leads l USING (lead_id)),
-r AS (SELECT *, {_PCT_RANK.format(g='model_seed, assignment_date', s='score')} AS pr FROM j)
+r AS (SELECT *, {PCT_RANK_SQL.format(g='model_seed, assignment_date', s='score')} AS pr FROM j)
 SELECT lead_id, assignment_date, CAST(count(DISTINCT model_seed) AS INTEGER) AS n_models,
        CASE WHEN count(DISTINCT model_seed) = 3 THEN sum(pr) / 3.0 END AS blend_score
 FROM r GROUP BY lead_id, assignment_date
@@ -83,7 +83,7 @@ FROM r GROUP BY lead_id, assignment_date
 
 def average_precision_pooled(spark: SparkSession, data_dir: str) -> DataFrame:
     """Average Precision of model-42 scores over all training leads."""
-    scores = _labelled_scores(spark, data_dir, 42)
+    scores = labelled_scores(spark, data_dir, 42)
     return average_precision(scores, [], "target", "score")
 
 
@@ -100,7 +100,7 @@ FROM c
 
 def daily_average_precision_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """AP of model-42 scores per training date, and the unweighted mean over dates."""
-    scores = _labelled_scores(spark, data_dir, 42)
+    scores = labelled_scores(spark, data_dir, 42)
     return daily_average_precision(scores, "assignment_date", "target", "score").select(
         "assignment_date", "n_rows", "n_positive", "ap", "daily_mean"
     )
@@ -194,7 +194,7 @@ def fold_report_given_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     train = tables.train_leads(spark, data_dir)
     bounds = splits.fold_bounds(splits.distinct_dates(train))
     folds = F.broadcast(splits.fold_table(spark, bounds).select("fold", "valid_from", "valid_to"))
-    scores = _labelled_scores(spark, data_dir, *S.SEEDS)
+    scores = labelled_scores(spark, data_dir, *S.SEEDS)
     complete = scores.groupBy("lead_id").agg(F.countDistinct("model_seed").alias("_k")).where(
         F.col("_k") == len(S.SEEDS)
     )
@@ -241,7 +241,7 @@ f AS (SELECT 1 AS fold, 6 AS s, 8 AS e UNION ALL SELECT 2, 9, 11 UNION ALL SELEC
 fb AS (SELECT f.fold, (SELECT assignment_date FROM d WHERE i = f.s) AS vf,
               (SELECT assignment_date FROM d WHERE i = f.e) AS vt FROM f),
 v AS (SELECT fb.fold, j.* FROM j JOIN complete USING (lead_id) JOIN fb ON j.assignment_date BETWEEN fb.vf AND fb.vt),
-r AS (SELECT *, {_PCT_RANK.format(g='fold, model_seed, assignment_date', s='score')} AS pr FROM v),
+r AS (SELECT *, {PCT_RANK_SQL.format(g='fold, model_seed, assignment_date', s='score')} AS pr FROM v),
 b AS (SELECT fold, lead_id, assignment_date, max(target) AS target, round(sum(pr) / 3.0, 12) AS blend
       FROM r GROUP BY fold, lead_id, assignment_date),
 dd AS (SELECT fold, assignment_date, blend, count(*) AS n, sum(target) AS pos FROM b GROUP BY fold, assignment_date, blend),
@@ -277,7 +277,7 @@ def blend_and_write_submission(spark: SparkSession, data_dir: str, out_dir: str
 BLEND_AND_WRITE_SUBMISSION_SQL = f"""
 WITH s AS (SELECT DISTINCT * FROM model_scores WHERE model_seed IN (42, 2026, 17)),
 j AS (SELECT s.lead_id, s.model_seed, t.assignment_date, s.score FROM s JOIN test_leads t USING (lead_id)),
-r AS (SELECT *, {_PCT_RANK.format(g='model_seed, assignment_date', s='score')} AS pr FROM j)
+r AS (SELECT *, {PCT_RANK_SQL.format(g='model_seed, assignment_date', s='score')} AS pr FROM j)
 SELECT t.lead_id, avg(r.pr) AS score
 FROM test_leads t LEFT JOIN r USING (lead_id) GROUP BY t.lead_id
 """
