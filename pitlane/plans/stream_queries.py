@@ -1,8 +1,8 @@
 """Jobs that keep lead activity current as the event log arrives.
 
-Each returns the final table once the log has been consumed. The state,
-ledgers and stream checkpoints live below the session's shared checkpoint
-folder, so reruns with the same ``run_id`` resume instead of recounting.
+Each returns the table once the log has been consumed. State and progress live
+below the session's shared checkpoint folder, so reruns with the same ``run_id``
+resume instead of recounting.
 """
 
 from __future__ import annotations
@@ -19,14 +19,14 @@ from pitlane.sources.tables import TEST_LEADS_SCHEMA, TRAIN_LEADS_SCHEMA
 from pitlane.streaming import activity
 
 
-def feature_store_upsert(spark: SparkSession, data_dir: str, n_slices: int = 6, run_id: str | None = None) -> DataFrame:
-    """Lead-keyed activity table merged over arrival-time slices of the log."""
-    return activity.upsert_by_arrival(spark, data_dir, n_slices=n_slices, run_id=run_id)
+def feature_store_upsert(spark: SparkSession, data_dir: str, run_id: str | None = None) -> DataFrame:
+    """Lead-keyed activity table, put together from what arrived on each day."""
+    return activity.upsert_activity(spark, data_dir, run_id)
 
 
 def latest_score_merge(spark: SparkSession, data_dir: str, run_id: str | None = None) -> DataFrame:
     """One current score per (lead, model): the latest logged row of each pair."""
-    return activity.merge_latest_scores(spark, data_dir, run_id=run_id)
+    return activity.merge_latest_scores(spark, data_dir, run_id)
 
 
 def streaming_lead_activity(spark: SparkSession, data_dir: str, run_id: str | None = None) -> DataFrame:
@@ -34,12 +34,12 @@ def streaming_lead_activity(spark: SparkSession, data_dir: str, run_id: str | No
     return activity.stream_lead_activity(spark, data_dir, run_id=run_id)
 
 
-def streaming_cutoff_snapshot(spark: SparkSession, data_dir: str, run_id: str | None = None) -> DataFrame:
-    """Each lead's history as it had arrived by its assignment, emitted once.
+def streaming_cutoff_snapshot(spark: SparkSession, data_dir: str, run_id: str | None = None, log_complete: bool = False) -> DataFrame:
+    """Each lead's history as it had arrived by its assignment, emitted once, for the leads that the log has passed.
 
-    The stored log is taken as complete, so every lead gets its row.
+    With ``log_complete`` the others get their row too.
     """
-    return activity.stream_cutoff_snapshots(spark, data_dir, run_id=run_id, log_complete=True)
+    return activity.stream_cutoff_snapshots(spark, data_dir, run_id=run_id, log_complete=log_complete)
 
 
 # DuckDB statements of the final tables, over the stored tables.

@@ -1,22 +1,19 @@
-"""Lead activity kept current while the event log arrives.
-
-Three jobs share one idea: the per-lead values are sums, minima and maxima,
-so each arriving batch is reduced to one partial row per lead and merged by
-key into a table on shared storage (``KeyedStore``). A ledger of counted
-event ids makes redelivered copies count once however far apart they come,
-and per-batch commit markers make reruns and restarts exact.
-
-- ``upsert_by_arrival``: catch up a feature table from a stored log, cut into
-  slices of arrival time (``logged_at``);
-- ``stream_lead_activity``: the same table kept by a Structured Streaming
-  query over the log folder, progress in its checkpoint;
-- ``stream_cutoff_snapshots``: each lead's history as it had arrived by its
-  assignment, emitted once when the log passes the assignment time.
+"""Lead activity and scores kept current while their logs arrive.
+
+Batch jobs summarise the log for each day of arrival. The summaries are a table split by that day; a day is
+summarised anew whenever the log holds another number of rows for it, and the current table is put together
+from all days. So the cut into runs, replays and restarts don't matter.
+
+Streaming jobs leave the state to Structured Streaming: it drops events that were delivered before and keeps
+a running total for each lead. Every micro-batch writes the totals that it changed as a part of its own,
+which a replay replaces, and the latest total of a lead counts. For large logs, choose the RocksDB state
+store in ``spark.sql.streaming.stateStore.providerClass``.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,189 +22,142 @@ from pitlane.functions.columns import decay_weight, hours_between
 from pitlane.operators.history import lead_cutoffs, require_unique_leads
 from pitlane.session import job_dir
 from pitlane.sources import tables
-from pitlane.streaming.store import KeyedStore, LatestStore, is_dir, list_names, touch
-
-ACTIVITY_MERGES = {
-    "event_count": "sum",
-    "event_recency_hours": "min",
-    "event_oldest_hours": "max",
-    "last_event_id": "max",
-}
+from pitlane.sources.files import exists, is_folder, read_parts, write_parts
 
-STREAM_MERGES = {
-    "event_count": "sum",
-    "event_recency_hours": "min",
-    "event_decay_24h": "sum",
-}
+ACTIVITY = "lead_id string, event_count bigint, event_recency_hours double, event_decay_24h double"
+SNAPSHOT = "lead_id string, seen_count bigint, seen_recency_hours double"
 
-SEEN_MERGES = {"seen_count": "sum", "seen_recency_hours": "min"}
 
+def _leads(spark: SparkSession, data_dir: str) -> DataFrame:
+    train, test = tables.train_leads(spark, data_dir), tables.test_leads(spark, data_dir)
+    require_unique_leads(train, test)
+    return lead_cutoffs(train, test)
 
-def history_rows(events: DataFrame, cutoffs: DataFrame, seen_only: bool = False) -> DataFrame:
-    """Events of known leads with a time strictly before the lead's cutoff, with age h.
-
-    With ``seen_only`` an event must also have been logged before the cutoff.
-    """
-    c = cutoffs.select("lead_id", "assignment_ts")
-    rows = events.join(c, "lead_id").where(F.col("event_ts") < F.col("assignment_ts"))
-    if seen_only:
-        rows = rows.where(F.col("logged_at") < F.col("assignment_ts"))
-    return rows.select("event_id", "lead_id", hours_between("event_ts", "assignment_ts").alias("h"))
 
+def _latest(rows: DataFrame, key: list[str], values: list[str], order: str) -> DataFrame:
+    found = rows.groupBy(*key).agg(F.max_by(F.struct(*values), F.col(order)).alias("_latest"))
+    return found.select(*key, *(F.col(f"_latest.{c}").alias(c) for c in values))
 
-def activity_partials(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("lead_id").agg(
-        F.count("*").alias("event_count"),
-        F.min("h").alias("event_recency_hours"),
-        F.max("h").alias("event_oldest_hours"),
-        F.max("event_id").alias("last_event_id"),
-    )
 
+# ------------------------------------------------------------ by day of arrival
 
-def stream_partials(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("lead_id").agg(
-        F.count("*").alias("event_count"),
-        F.min("h").alias("event_recency_hours"),
-        F.sum(decay_weight("h", 24.0)).alias("event_decay_24h"),
-    )
 
+def summarise_days(
+    log: DataFrame, arrival: str, path: str, summary: Callable[[DataFrame], DataFrame], days: list[dt.date] | None = None
+) -> None:
+    """Bring the summaries at ``path`` up to date with a log, for the given days of arrival or for all.
 
-def seen_partials(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("lead_id").agg(
-        F.count("*").alias("seen_count"), F.min("h").alias("seen_recency_hours")
-    )
+    ``summary`` gets the rows of the days with the columns ``arrival_day`` and ``log_rows``, the day's number of
+    rows, and must keep both.
+    """
+    log = log.withColumn("arrival_day", F.to_date(arrival))
+    counts = log.groupBy("arrival_day").agg(F.count("*").alias("log_rows"))
+    if days is not None:
+        counts = counts.where(F.col("arrival_day").isin(days))
+    if exists(log.sparkSession, path):
+        counts = counts.join(log.sparkSession.read.parquet(path).select("arrival_day", "log_rows"), ["arrival_day", "log_rows"], "left_anti")
+    changed = {r.arrival_day: r.log_rows for r in counts.collect()}  # one row for each calendar day
+    if changed:
+        span = F.col(arrival).between(F.lit(min(changed)), F.lit(max(changed) + dt.timedelta(days=1)))
+        known = log.sparkSession.createDataFrame(list(changed.items()), "arrival_day date, log_rows bigint")
+        write_parts(summary(log.where(span).join(F.broadcast(known), "arrival_day")), path, "arrival_day")
 
 
-def arrival_slices(events: DataFrame, n_slices: int) -> list[tuple[dt.datetime, dt.datetime]]:
-    """Equal-width ranges of ``logged_at`` covering the log, the last one closed."""
-    lo, hi = events.agg(F.min("logged_at"), F.max("logged_at")).first()
-    if lo is None:
-        return []
-    step = (hi - lo) / n_slices
-    edges = [lo + step * i for i in range(n_slices)] + [hi + dt.timedelta(microseconds=1)]
-    return list(zip(edges[:-1], edges[1:]))
+def _written(df: DataFrame, path: str) -> DataFrame:
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
-def unmerged_part(lo: dt.datetime, hi: dt.datetime, merged: list[str]) -> tuple[dt.datetime, dt.datetime] | None:
-    """What is left of a range of arrival times after the ranges whose batch names are in ``merged``.
+def upsert_activity(spark: SparkSession, data_dir: str, run_id: str | None = None, days: list[dt.date] | None = None) -> DataFrame:
+    """The table of each lead's history so far: number of events, youngest and oldest age, largest event id.
 
-    Cuts off its start as far as merged ranges cover it without a gap; None if nothing is left.
+    ``run_id`` names the table's folder, where a later run takes in what the log has gained. ``days`` takes in
+    only what arrived on those days. Copies of an event arrive with the same time, so they meet in one day.
     """
-    done = sorted(tuple(map(dt.datetime.fromisoformat, name.partition("_")[2].split("to"))) for name in merged)
-    for start, end in done:
-        if start <= lo < end:
-            lo = end
-    return (lo, hi) if lo < hi else None
+    cutoffs, folder = _leads(spark, data_dir), job_dir(spark, "lead_activity", run_id)
+
+    def summary(rows: DataFrame) -> DataFrame:
+        rows = rows.dropDuplicates(["event_id"]).join(cutoffs, "lead_id", "left")
+        age = F.when(F.col("event_ts") < F.col("assignment_ts"), hours_between("event_ts", "assignment_ts"))
+        rows = rows.withColumn("lead_id", F.when(age.isNotNull(), F.col("lead_id"))).withColumn("age", age)
+        return rows.groupBy("arrival_day", "log_rows", "lead_id").agg(
+            F.count("age").alias("event_count"),
+            F.min("age").alias("event_recency_hours"),
+            F.max("age").alias("event_oldest_hours"),
+            F.max("event_id").alias("last_event_id"),
+        )
+
+    summarise_days(tables.raw_events(spark, data_dir), "logged_at", f"{folder}/days", summary, days)
+    if not exists(spark, f"{folder}/days"):
+        return spark.createDataFrame([], "lead_id string, event_count bigint, event_recency_hours double, event_oldest_hours double, last_event_id bigint")
+    leads = spark.read.parquet(f"{folder}/days").where("lead_id is not null").groupBy("lead_id").agg(
+        F.sum("event_count").alias("event_count"),
+        F.min("event_recency_hours").alias("event_recency_hours"),
+        F.max("event_oldest_hours").alias("event_oldest_hours"),
+        F.max("last_event_id").alias("last_event_id"),
+    )
+    return _written(leads, f"{folder}/leads")
 
 
-def range_name(number: int, lo: dt.datetime, hi: dt.datetime) -> str:
-    """A new batch name that holds the range and is fit for a file name."""
-    return f"{number}_{lo:%Y%m%dT%H%M%S.%f}to{hi:%Y%m%dT%H%M%S.%f}"
+def merge_latest_scores(spark: SparkSession, data_dir: str, run_id: str | None = None, days: list[dt.date] | None = None) -> DataFrame:
+    """The latest logged score of each lead and model; ``run_id`` and ``days`` work as in ``upsert_activity``."""
+    folder, key, values = job_dir(spark, "latest_scores", run_id), ["lead_id", "model_seed"], ["score", "scored_at"]
+    scores = tables.read_declared(spark, data_dir, "model_scores")
+    summarise_days(scores, "scored_at", f"{folder}/days", lambda rows: _latest(rows, ["arrival_day", "log_rows", *key], values, "scored_at"), days)
+    if not exists(spark, f"{folder}/days"):
+        return scores.select(*key, *values).limit(0)
+    return _written(_latest(spark.read.parquet(f"{folder}/days"), key, values, "scored_at"), f"{folder}/scores")
 
 
-def _leads(spark: SparkSession, data_dir: str) -> DataFrame:
-    train = tables.train_leads(spark, data_dir)
-    test = tables.test_leads(spark, data_dir)
-    require_unique_leads(train, test)
-    return lead_cutoffs(train, test)
+# ------------------------------------------------------------ streams
 
 
-def upsert_by_arrival(
-    spark: SparkSession,
-    data_dir: str,
-    n_slices: int = 6,
-    run_id: str | None = None,
-    slice_ids: list[int] | None = None,
-) -> DataFrame:
-    """Merge the log into a lead-keyed activity table, one arrival slice per batch.
+def event_stream(spark: SparkSession, data_dir: str, source: str | None, files_at_once: int | None) -> DataFrame:
+    """The event log as a stream of Parquet files, each event once, NaN as NULL.
 
-    ``run_id`` names the table's folder: a rerun with the same id takes what
-    has arrived outside the ranges merged so far, also when the log has grown
-    and is cut elsewhere. The latest arrival time is taken again, as more
-    events can carry it; the table's ledger keeps each event counted once.
-    ``slice_ids`` processes only those slices, in the given order.
+    ``source`` is a folder that files arrive in; by default the stored log, which may be one file.
     """
-    cutoffs = _leads(spark, data_dir)
-    events = tables.raw_events(spark, data_dir)
-    store = KeyedStore(spark, job_dir(spark, "lead_activity_store", run_id), ["lead_id"], ACTIVITY_MERGES, "event_id")
-    slices = arrival_slices(events, n_slices)
-    for i in slice_ids if slice_ids is not None else range(len(slices)):
-        left = unmerged_part(*slices[i], store.committed())
-        if left is None:
-            continue
-        lo, hi = left
-        batch = events.where((F.col("logged_at") >= F.lit(lo)) & (F.col("logged_at") < F.lit(hi)))
-        merged_to = min(hi, slices[-1][1] - dt.timedelta(microseconds=1))
-        store.merge(range_name(len(store.committed()), lo, merged_to), history_rows(batch, cutoffs), activity_partials)
-    return _final(spark, store, ACTIVITY_MERGES, {"event_count": "bigint", "event_recency_hours": "double",
-                                                  "event_oldest_hours": "double", "last_event_id": "bigint"})
-
-
-def _final(spark: SparkSession, store: KeyedStore, merges: dict, types: dict) -> DataFrame:
-    out = store.read()
-    if out is None:
-        schema = "lead_id string, " + ", ".join(f"{c} {types[c]}" for c in merges)
-        return spark.createDataFrame([], schema)
-    return out.select("lead_id", *[F.col(c).cast(types[c]).alias(c) for c in merges])
-
-
-def stream_source(spark: SparkSession, data_dir: str, name: str) -> str:
-    """A path a file stream can watch: the table's folder, or a glob matching only its file."""
-    path = tables.table_path(data_dir, name)
-    if is_dir(spark, path):
-        return path
-    return f"{path[:-1]}[{path[-1]}]"
-
-
-def event_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The event log as a stream of the Parquet files under ``source``, NaN as NULL."""
+    path = source or tables.table_path(data_dir, "lead_events")
+    if not is_folder(spark, path):
+        path = f"{path[:-1]}[{path[-1]}]"  # a pattern, since a stream doesn't take a file's name
     reader = spark.readStream.schema(tables.LEAD_EVENTS_SCHEMA)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return tables.clean_doubles(reader.parquet(source))
+    reader = reader.option("maxFilesPerTrigger", files_at_once) if files_at_once else reader
+    return tables.clean_doubles(reader.parquet(path)).dropDuplicates(["event_id"])
 
 
-def _run_stream(stream: DataFrame, checkpoint: str, handle, timeout_s: float | None) -> None:
-    query = (
-        stream.writeStream.foreachBatch(handle)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination(timeout_s)
-    if query.isActive:
-        query.stop()
-        raise TimeoutError("stream did not drain the log in time")
-    if query.exception() is not None:
-        raise query.exception()
+def _drain(totals: DataFrame, folder: str, then: Callable[[int], None] = lambda batch: None) -> None:
+    """Take in all that has arrived; each micro-batch writes the totals that it changed below ``folder``."""
+
+    def handle(changed: DataFrame, batch: int) -> None:
+        write_parts(changed.withColumn("batch", F.lit(batch)), f"{folder}/changes", "batch")
+        then(batch)
+
+    writer = totals.writeStream.outputMode("update").foreachBatch(handle)
+    writer.option("checkpointLocation", f"{folder}/progress").trigger(availableNow=True).start().awaitTermination()
+
+
+def _totals(changes: DataFrame) -> DataFrame:
+    """The latest total of each lead."""
+    return _latest(changes, ["lead_id"], [c for c in changes.columns if c not in ("lead_id", "batch")], "batch")
 
 
 def stream_lead_activity(
-    spark: SparkSession,
-    data_dir: str,
-    source: str | None = None,
-    run_id: str | None = None,
-    max_files_per_trigger: int | None = None,
-    timeout_s: float | None = None,
+    spark: SparkSession, data_dir: str, source: str | None = None, run_id: str | None = None, files_at_once: int | None = None
 ) -> DataFrame:
-    """Per-lead count, recency and 24-hour decayed activity, kept by a stream.
+    """Number of events, youngest age and 24-hour decayed activity of each lead's history, kept by a stream.
 
-    Each micro-batch is merged by lead into the store under the same batch
-    id the stream's checkpoint records, so a batch redone after a restart
-    is recognised and skipped. Returns the table once the log is drained.
+    Returns the table once all that has arrived is taken in; a later run with the same ``run_id`` goes on there.
     """
-    cutoffs = _leads(spark, data_dir).persist()
-    root = job_dir(spark, "streaming_lead_activity", run_id)
-    store = KeyedStore(spark, f"{root}/table", ["lead_id"], STREAM_MERGES, "event_id")
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        store.merge(batch_id, history_rows(batch, cutoffs), stream_partials)
-
-    src = source or stream_source(spark, data_dir, "lead_events")
-    _run_stream(event_stream(spark, src, max_files_per_trigger), f"{root}/checkpoint", handle, timeout_s)
-    cutoffs.unpersist()
-    return _final(spark, store, STREAM_MERGES,
-                  {"event_count": "bigint", "event_recency_hours": "double", "event_decay_24h": "double"})
+    folder = job_dir(spark, "streaming_lead_activity", run_id)
+    rows = event_stream(spark, data_dir, source, files_at_once).join(_leads(spark, data_dir), "lead_id")
+    rows = rows.where(F.col("event_ts") < F.col("assignment_ts")).withColumn("age", hours_between("event_ts", "assignment_ts"))
+    totals = rows.groupBy("lead_id").agg(
+        F.count("*").alias("event_count"),
+        F.min("age").alias("event_recency_hours"),
+        F.sum(decay_weight("age", 24.0)).alias("event_decay_24h"),
+    )
+    _drain(totals, folder)
+    return _totals(read_parts(spark, f"{folder}/changes", f"{ACTIVITY}, batch int"))
 
 
 def stream_cutoff_snapshots(
@@ -215,94 +165,40 @@ def stream_cutoff_snapshots(
     data_dir: str,
     source: str | None = None,
     run_id: str | None = None,
-    max_files_per_trigger: int | None = None,
+    files_at_once: int | None = None,
     log_complete: bool = False,
-    timeout_s: float | None = None,
 ) -> DataFrame:
     """One snapshot per lead of the history that had arrived by its assignment.
 
-    Events count when both their time and their arrival are before the
-    assignment. The stream reads the log in arrival order; once the latest
-    arrival seen passes a lead's assignment no later event can count for it,
-    so its snapshot is written to ``emitted/batch=<id>`` and never revised.
-    Leads that the log has not passed yet wait for a later run, unless
-    ``log_complete`` says that no more events will come; then they are emitted
-    with what they have.
+    Events count if both their time and their arrival are before the assignment. The log comes in order of
+    arrival. Once it has passed a lead's assignment, nothing can count any more, and the lead's snapshot is
+    written, once and for all. Other leads wait for a later run with the same ``run_id``, unless the caller says
+    that the log is complete.
     """
-    leads = _leads(spark, data_dir).persist()
-    root = job_dir(spark, "streaming_cutoff_snapshot", run_id)
-    seen = KeyedStore(spark, f"{root}/seen", ["lead_id"], SEEN_MERGES, "event_id")
-
-    def emitted() -> DataFrame | None:
-        done = sorted(n for n in list_names(spark, f"{root}/emit_commits") if not n.startswith("."))
-        if not done:
-            return None
-        return spark.read.parquet(*[f"{root}/emitted/batch={b}" for b in done])
-
-    def emit(batch_id: int | str, passed: Column) -> None:
-        if str(batch_id) in list_names(spark, f"{root}/emit_commits"):
-            return
-        due = leads.where(passed).select("lead_id")
-        before = emitted()
-        if before is not None:
-            due = due.join(before.select("lead_id"), "lead_id", "left_anti")
-        state = seen.read()
-        if state is None:
-            snap = due.select("lead_id", F.lit(0).cast("bigint").alias("seen_count"),
-                              F.lit(None).cast("double").alias("seen_recency_hours"))
-        else:
-            snap = due.join(state, "lead_id", "left").select(
-                "lead_id",
-                F.coalesce(F.col("seen_count"), F.lit(0)).cast("bigint").alias("seen_count"),
-                F.col("seen_recency_hours").cast("double"),
-            )
-        snap.write.mode("overwrite").parquet(f"{root}/emitted/batch={batch_id}")
-        touch(spark, f"{root}/emit_commits/{batch_id}")
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        high = batch.agg(F.max("logged_at")).first()[0]
-        seen.merge(batch_id, history_rows(batch, leads, seen_only=True), seen_partials)
-        if high is not None:
-            emit(batch_id, F.col("assignment_ts") <= F.lit(high))
-        batch.unpersist()
-
-    src = source or stream_source(spark, data_dir, "lead_events")
-    _run_stream(event_stream(spark, src, max_files_per_trigger), f"{root}/checkpoint", handle, timeout_s)
+    folder, leads = job_dir(spark, "streaming_cutoff_snapshot", run_id), _leads(spark, data_dir).persist()
+    snapshots = f"{folder}/snapshots"
+    rows = event_stream(spark, data_dir, source, files_at_once).join(leads, "lead_id", "left")
+    seen = (F.col("event_ts") < F.col("assignment_ts")) & (F.col("logged_at") < F.col("assignment_ts"))
+    age = F.when(seen, hours_between("event_ts", "assignment_ts"))
+    totals = rows.groupBy("lead_id").agg(F.count(age).alias("seen_count"), F.min(age).alias("seen_recency_hours"), F.max("logged_at").alias("logged_to"))
+
+    def changes() -> DataFrame:
+        return read_parts(spark, f"{folder}/changes", f"{SNAPSHOT}, logged_to timestamp_ntz, batch int")
+
+    def emit(name: str, due: Column, changes: DataFrame) -> None:
+        before = read_parts(spark, snapshots, f"{SNAPSHOT}, emitted string").where(F.col("emitted") != name)
+        rows = leads.where(due).join(before, "lead_id", "left_anti").join(_totals(changes), "lead_id", "left")
+        rows = rows.select("lead_id", F.coalesce("seen_count", F.lit(0)).alias("seen_count"), "seen_recency_hours", F.lit(name).alias("emitted"))
+        write_parts(rows, snapshots, "emitted")
+
+    def emit_passed(batch: int) -> None:
+        so_far = changes().where(F.col("batch") <= batch)
+        passed = so_far.agg(F.max("logged_to")).first()[0]
+        if passed is not None:
+            emit(f"batch {batch}", F.col("assignment_ts") <= F.lit(passed), so_far)
+
+    _drain(totals, folder, emit_passed)
     if log_complete:
-        emit(f"complete-{len(list_names(spark, f'{root}/emit_commits'))}", F.lit(True))
+        emit("log complete", F.lit(True), changes())
     leads.unpersist()
-    out = emitted()
-    if out is None:
-        return spark.createDataFrame([], "lead_id string, seen_count bigint, seen_recency_hours double")
-    return out.select("lead_id", "seen_count", "seen_recency_hours")
-
-
-def merge_latest_scores(
-    spark: SparkSession,
-    data_dir: str,
-    n_slices: int = 4,
-    run_id: str | None = None,
-    slice_ids: list[int] | None = None,
-) -> DataFrame:
-    """Upsert logged scores into a (lead, model) table holding each pair's latest score.
-
-    The log is taken in ``n_slices`` ranges of ``scored_at``, in the order of
-    ``slice_ids`` when given; leads unknown to the lead tables are kept. A
-    rerun with the same ``run_id`` merges rows that have come since, late ones
-    included.
-    """
-    scores = tables.read_declared(spark, data_dir, "model_scores")
-    store = LatestStore(spark, job_dir(spark, "latest_scores", run_id), ["lead_id", "model_seed"], "scored_at",
-                        ["score"])
-    lo, hi = scores.agg(F.min("scored_at"), F.max("scored_at")).first()
-    if lo is not None:
-        step = (hi - lo) / n_slices
-        edges = [lo + step * i for i in range(n_slices)] + [hi + dt.timedelta(microseconds=1)]
-        for i in slice_ids if slice_ids is not None else range(n_slices):
-            part = scores.where((F.col("scored_at") >= F.lit(edges[i])) & (F.col("scored_at") < F.lit(edges[i + 1])))
-            store.merge(part)
-    out = store.read()
-    if out is None:
-        return spark.createDataFrame([], "lead_id string, model_seed int, score double, scored_at timestamp_ntz")
-    return out.select("lead_id", "model_seed", "score", "scored_at")
+    return read_parts(spark, snapshots, f"{SNAPSHOT}, emitted string").drop("emitted")

@@ -1,9 +1,10 @@
-"""Laws of the keyed merge store and the streaming jobs.
+"""Laws of the jobs that follow a growing log.
 
-The final tables must not depend on how the log is cut into batches, on
-replays, or on a stop and restart; each is checked against the SQL result.
+The final tables must not depend on how the log is cut, on replays, or on a stop and restart; each is
+checked against the SQL result.
 """
 
+import datetime as dt
 import os
 import tempfile
 
@@ -13,132 +14,114 @@ from pyspark.sql import functions as F
 from oracle import diff_rows
 from pitlane.plans import stream_queries as ST
 from pitlane.sources import tables
-from pitlane.streaming import activity
+from pitlane.streaming import activity, event_store
 
 
-def _split_log(spark, data_dir, parts):
-    """Write the log into ``parts`` files in arrival order, for a file stream to pick up."""
-    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+def new_run():
+    return "test-" + os.urandom(6).hex()
+
+
+def split_log(spark, data_dir, parts):
+    """The log in ``parts`` files in order of arrival."""
+    folder, staging = (tempfile.mkdtemp(prefix="run-", dir="/tmp") for _ in range(2))
     events = tables.read_table(spark, data_dir, "lead_events")
-    slices = activity.arrival_slices(events, parts)
+    first, last = events.agg(F.min("logged_at"), F.max("logged_at")).first()
+    edges = [first + (last - first) * k / parts for k in range(parts)] + [last + dt.timedelta(microseconds=1)]
     paths = []
-    staging = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    for i, (lo, hi) in enumerate(slices):
-        out = f"{staging}/slice-{i:03d}"
-        events.where((F.col("logged_at") >= lo) & (F.col("logged_at") < hi)).coalesce(1).write.parquet(out)
-        (part,) = [n for n in os.listdir(out) if n.endswith(".parquet")]
-        path = f"{folder}/part-{i:03d}.parquet"
-        os.rename(f"{out}/{part}", path)
-        paths.append(path)
+    for k, (low, high) in enumerate(zip(edges, edges[1:])):
+        events.where((F.col("logged_at") >= low) & (F.col("logged_at") < high)).coalesce(1).write.parquet(f"{staging}/{k}")
+        (part,) = [n for n in os.listdir(f"{staging}/{k}") if n.endswith(".parquet")]
+        paths.append(f"{folder}/part-{k:03d}.parquet")
+        os.rename(f"{staging}/{k}/{part}", paths[-1])
     return folder, paths
 
 
-def _assert_same(df, sql, data_dir):
-    _, bad = diff_rows(df, sql, data_dir)
-    assert not bad, bad[:3]
-
-
-@pytest.mark.parametrize("n_slices", [1, 7])
-def test_upsert_any_cut(spark, small_dir, n_slices):
-    out = activity.upsert_by_arrival(spark, small_dir, n_slices=n_slices)
-    _assert_same(out, ST.FEATURE_STORE_UPSERT_SQL, small_dir)
-
-
-def test_upsert_restart_and_replay(spark, odd_dir):
-    run = "restart-" + os.urandom(4).hex()
-    activity.upsert_by_arrival(spark, odd_dir, n_slices=5, run_id=run, slice_ids=[0, 1])
-    # A restart replays slice 1 and goes on; committed slices are skipped.
-    activity.upsert_by_arrival(spark, odd_dir, n_slices=5, run_id=run, slice_ids=[1, 2, 3, 4])
-    first = activity.upsert_by_arrival(spark, odd_dir, n_slices=5, run_id=run)
-    _assert_same(first, ST.FEATURE_STORE_UPSERT_SQL, odd_dir)
+def arrived(paths, folder):
+    for path in paths:
+        os.rename(path, f"{folder}/{os.path.basename(path)}")
 
 
-def test_store_ignores_rows_already_counted(spark, odd_dir):
-    from pitlane.session import job_dir
-    from pitlane.streaming.store import KeyedStore
-
-    cutoffs = activity._leads(spark, odd_dir)
-    rows = activity.history_rows(tables.raw_events(spark, odd_dir), cutoffs)
-    store = KeyedStore(spark, job_dir(spark, "store-test"), ["lead_id"], activity.ACTIVITY_MERGES, "event_id")
-    assert store.merge(0, rows, activity.activity_partials)
-    before = sorted(store.read().collect())
-    assert not store.merge(0, rows, activity.activity_partials)
-    # The same rows under a new batch id are all in the ledger already.
-    assert store.merge(1, rows, activity.activity_partials)
-    assert sorted(store.read().collect()) == before
-
-
-def test_stream_many_files_and_restart(spark, odd_dir):
-    folder, paths = _split_log(spark, odd_dir, 6)
-    out = activity.stream_lead_activity(spark, odd_dir, source=folder, max_files_per_trigger=1)
-    _assert_same(out, ST.STREAMING_LEAD_ACTIVITY_SQL, odd_dir)
-
-    # Stop after part of the log, then restart on the same checkpoint with the rest.
-    staged = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    for p in paths[:3]:
-        os.rename(p, f"{staged}/{os.path.basename(p)}")
-    run = "stream-" + os.urandom(4).hex()
-    activity.stream_lead_activity(spark, odd_dir, source=staged, run_id=run, max_files_per_trigger=2)
-    for p in paths[3:]:
-        os.rename(p, f"{staged}/{os.path.basename(p)}")
-    out = activity.stream_lead_activity(spark, odd_dir, source=staged, run_id=run, max_files_per_trigger=1)
-    _assert_same(out, ST.STREAMING_LEAD_ACTIVITY_SQL, odd_dir)
-
-
-def test_cutoff_snapshot_many_files(spark, small_dir):
-    folder, _ = _split_log(spark, small_dir, 8)
-    out = activity.stream_cutoff_snapshots(spark, small_dir, source=folder, max_files_per_trigger=1, log_complete=True)
-    assert out.count() == out.select("lead_id").distinct().count()
-    _assert_same(out, ST.STREAMING_CUTOFF_SNAPSHOT_SQL, small_dir)
+def assert_same(df, sql, data_dir):
+    _, bad = diff_rows(df, sql, data_dir)
+    assert not bad, bad[:3]
 
 
-def test_latest_scores_any_order_and_replay(spark, odd_dir):
-    run = "scores-" + os.urandom(4).hex()
-    activity.merge_latest_scores(spark, odd_dir, n_slices=4, run_id=run, slice_ids=[3, 1])
-    out = activity.merge_latest_scores(spark, odd_dir, n_slices=4, run_id=run, slice_ids=[1, 0, 2, 3, 2])
-    _assert_same(out, ST.LATEST_SCORE_MERGE_SQL, odd_dir)
+def days_of(spark, data_dir, table, column):
+    rows = tables.read_table(spark, data_dir, table).select(F.to_date(column)).distinct().collect()
+    return sorted(r[0] for r in rows)
 
 
-def test_upsert_slices_out_of_order(spark, small_dir):
-    run = "order-" + os.urandom(4).hex()
-    activity.upsert_by_arrival(spark, small_dir, n_slices=4, run_id=run, slice_ids=[3, 0])
-    out = activity.upsert_by_arrival(spark, small_dir, n_slices=4, run_id=run, slice_ids=[2, 1, 3])
-    _assert_same(out, ST.FEATURE_STORE_UPSERT_SQL, small_dir)
+@pytest.mark.parametrize(
+    "job, sql, table, column",
+    [
+        (activity.upsert_activity, ST.FEATURE_STORE_UPSERT_SQL, "lead_events", "logged_at"),
+        (activity.merge_latest_scores, ST.LATEST_SCORE_MERGE_SQL, "model_scores", "scored_at"),
+    ],
+)
+def test_days_in_any_order_and_again(spark, odd_dir, job, sql, table, column):
+    days, run = days_of(spark, odd_dir, table, column), new_run()
+    job(spark, odd_dir, run, days[1::2])
+    job(spark, odd_dir, run, days[1:4])
+    assert_same(job(spark, odd_dir, run), sql, odd_dir)
+    assert_same(job(spark, odd_dir, run), sql, odd_dir)
 
 
-@pytest.fixture
-def growing(spark, small_dir, tmp_path):
-    """Data folders with part of both logs and with all of them; the missing scores are of any time."""
-    half = f"{tmp_path}/half"
+def test_resumed_tables_take_what_a_grown_log_adds(spark, small_dir, tmp_path):
+    half, run = f"{tmp_path}/half", new_run()
     for name in ("train_leads", "test_leads", "lead_events", "model_scores"):
         rows = tables.read_table(spark, small_dir, name)
         if name == "lead_events":
             first, last = rows.agg(F.min("logged_at"), F.max("logged_at")).first()
             rows = rows.where(F.col("logged_at") <= F.lit(first + (last - first) / 2))
-        if name == "model_scores":
+        if name == "model_scores":  # the missing ones are of any time
             rows = rows.where(F.xxhash64("lead_id") % 2 == 0)
         rows.write.parquet(f"{half}/{name}.parquet")
-    return half, small_dir
-
-
-def test_resumed_tables_take_what_a_grown_log_adds(spark, growing):
-    half, whole = growing
-    run = "grown-" + os.urandom(4).hex()
-    before = activity.upsert_by_arrival(spark, half, run_id=run).count()
-    _assert_same(activity.upsert_by_arrival(spark, whole, run_id=run), ST.FEATURE_STORE_UPSERT_SQL, whole)
-    assert before > 0
-    activity.merge_latest_scores(spark, half, run_id=run)
-    _assert_same(activity.merge_latest_scores(spark, whole, run_id=run), ST.LATEST_SCORE_MERGE_SQL, whole)
-
-
-def test_leads_that_the_log_has_not_passed_wait(spark, small_dir):
-    folder, paths = _split_log(spark, small_dir, 4)
-    staged = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    for p in paths[:3]:
-        os.rename(p, f"{staged}/{os.path.basename(p)}")
-    run = "wait-" + os.urandom(4).hex()
-    first = activity.stream_cutoff_snapshots(spark, small_dir, source=staged, run_id=run).count()
-    os.rename(paths[3], f"{staged}/{os.path.basename(paths[3])}")
-    out = activity.stream_cutoff_snapshots(spark, small_dir, source=staged, run_id=run, log_complete=True)
-    assert first < out.count() == out.select("lead_id").distinct().count()
-    _assert_same(out, ST.STREAMING_CUTOFF_SNAPSHOT_SQL, small_dir)
+    assert activity.upsert_activity(spark, half, run).count() > 0
+    assert_same(activity.upsert_activity(spark, small_dir, run), ST.FEATURE_STORE_UPSERT_SQL, small_dir)
+    activity.merge_latest_scores(spark, half, run)
+    assert_same(activity.merge_latest_scores(spark, small_dir, run), ST.LATEST_SCORE_MERGE_SQL, small_dir)
+
+
+def test_stream_of_many_files_and_restart(spark, odd_dir):
+    _, paths = split_log(spark, odd_dir, 5)
+    folder, run = tempfile.mkdtemp(prefix="run-", dir="/tmp"), new_run()
+    arrived(paths[:3], folder)
+    activity.stream_lead_activity(spark, odd_dir, folder, run, files_at_once=2)
+    arrived(paths[3:], folder)
+    assert_same(activity.stream_lead_activity(spark, odd_dir, folder, run, files_at_once=1), ST.STREAMING_LEAD_ACTIVITY_SQL, odd_dir)
+
+
+def test_snapshots_are_written_once_the_log_has_passed(spark, small_dir):
+    _, paths = split_log(spark, small_dir, 16)
+    folder, run = tempfile.mkdtemp(prefix="run-", dir="/tmp"), new_run()
+    arrived(paths[:14], folder)
+    first = activity.stream_cutoff_snapshots(spark, small_dir, folder, run, files_at_once=7).collect()
+    arrived(paths[14:], folder)
+    found = activity.stream_cutoff_snapshots(spark, small_dir, folder, run)
+    assert 0 < len(first) < found.count() and set(first) <= set(found.collect())
+    assert_same(found, ST.STREAMING_CUTOFF_SNAPSHOT_SQL, small_dir)
+
+
+def test_leads_that_the_log_never_passes(spark, small_dir):
+    _, paths = split_log(spark, small_dir, 16)
+    folder, run = tempfile.mkdtemp(prefix="run-", dir="/tmp"), new_run()
+    arrived(paths[:13], folder)
+    some = activity.stream_cutoff_snapshots(spark, small_dir, folder, run).count()
+    every = activity.stream_cutoff_snapshots(spark, small_dir, folder, run, log_complete=True)
+    assert some < every.count() == every.select("lead_id").distinct().count() == activity._leads(spark, small_dir).count()
+
+
+def test_event_store_takes_deliveries_in_any_order(spark, odd_dir, tmp_path):
+    events, store = tables.read_declared(spark, odd_dir, "lead_events"), f"{tmp_path}/store"
+    deliveries = [events.where(F.xxhash64("lead_id") % 3 == k) for k in (-2, -1, 0, 1, 2)]
+    for delivery in (deliveries[3], deliveries[0], deliveries[1], deliveries[0], deliveries[4], deliveries[2]):
+        event_store.add_delivery(spark, store, delivery)
+    stored = event_store.read_events(spark, store)
+    once = events.dropDuplicates(["event_id"])
+    assert stored.count() == once.count()
+    assert stored.select("event_id", "event_ts", "logged_at").exceptAll(once.select("event_id", "event_ts", "logged_at")).isEmpty()
+    day = events.agg(F.to_date(F.max("event_ts"))).first()[0]
+    late = event_store.add_delivery(spark, store, events.limit(1).withColumns({"event_id": F.lit(-1).cast("long"), "event_ts": F.lit(day).cast("timestamp_ntz")}))
+    assert late == [day]
+    some = event_store.read_events(spark, store, [day, None])
+    assert some.where((F.col("event_date") == day) | F.col("event_ts").isNull()).count() == some.count() > 1
