@@ -3,7 +3,7 @@
 import pytest
 
 from pitlane.sources import tables
-from pitlane.sources.loader import import_csv
+from pitlane.sources.loader import column_profile, import_csv, read_csv
 
 
 def test_imported_tables_equal_the_originals(spark, small_dir, tmp_path):
@@ -22,3 +22,12 @@ def test_a_wrong_header_or_cell_raises(spark, tmp_path, text):
     (tmp_path / "model_scores.csv").write_text(text)
     with pytest.raises(Exception, match="header|MALFORMED|FAILED_READ_FILE|CSV"):
         import_csv(spark, str(tmp_path), f"{tmp_path}/data", ("model_scores",))
+
+
+def test_every_cell_is_kept(spark, tmp_path):
+    cells = ['LD "x" 1', 'a "quoted", cell', "two\nlines", " spaces ", "Ünïcode,", '"', "back\\slash"]
+    lines = "".join('"{}",0.5\n'.format(c.replace('"', '""')) for c in cells)
+    (tmp_path / "submission_candidates.csv").write_text(f'lead_id,score\n{lines}"",\n')
+    rows = read_csv(spark, str(tmp_path), "submission_candidates")
+    assert [r.lead_id for r in rows.collect()] == [*cells, None]
+    assert [tuple(r) for r in column_profile(rows, "t").orderBy("position").collect()] == [("t", "lead_id", 1, 8, 1, 7), ("t", "score", 2, 8, 1, 1)]
