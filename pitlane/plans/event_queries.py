@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitlane import spec as S
 from pitlane.functions.columns import decay_weight
 from pitlane.operators import event_features as EF
 from pitlane.operators.history import (
