@@ -300,10 +300,15 @@ def event_feature_names(vocab: dict[str, list[str]], spec: EventSpec = DEFAULT_E
     return [name for name, _ in _wide_plan(vocab, spec)]
 
 
+def _named_values(vocab: dict[str, list[str]], spec: EventSpec) -> tuple[list[str], ...]:
+    """Types, contexts, pairs and transitions that get columns of their own."""
+    kinds = ("type", "context", "pair", "transition")
+    return tuple(vocab.get(k, []) if spec.combinations or k in kinds[:2] else [] for k in kinds)
+
+
 def _wide_plan(vocab: dict[str, list[str]], spec: EventSpec) -> list[tuple[str, str]]:
     """(name, source) pairs in output order; source tells which aggregate fills it."""
-    types, ctxs = vocab.get("type", []), vocab.get("context", [])
-    pairs, transitions = vocab.get("pair", []), vocab.get("transition", [])
+    types, ctxs, pairs, transitions = _named_values(vocab, spec)
     plan = [
         ("event_count", "agg"),
         ("event_type_nunique", "agg"),
@@ -336,7 +341,8 @@ def _wide_plan(vocab: dict[str, list[str]], spec: EventSpec) -> list[tuple[str,
         plan += [(f"event_cross_{safe}_count", "agg"), (f"event_cross_{safe}_recency_hours", "agg")]
     plan += [(f"event_lag{i}_{f}", "seq") for i in range(1, spec.recent_events + 1) for f in ("recency_hours", "price")]
     plan += [(f"event_transition_{tr}_count", "seq") for tr in transitions]
-    plan.append(("event_type_change_count", "seq"))
+    if spec.combinations:
+        plan.append(("event_type_change_count", "seq"))
     return plan
 
 
@@ -360,11 +366,11 @@ def wide_event_features(
     Three aggregates feed it: the conditional aggregate over history rows,
     the entropy counts, and the order-dependent aggregate over the sequence.
     Absent counts are NULL, not 0, as the per-category blocks define them.
+    ``spec`` says which windows and combinations the block has.
     """
     plan = _wide_plan(vocab, spec)
     check_feature_names([n for n, _ in plan])
-    types, ctxs = vocab.get("type", []), vocab.get("context", [])
-    pairs, transitions = vocab.get("pair", []), vocab.get("transition", [])
+    types, ctxs, pairs, transitions = _named_values(vocab, spec)
     et, cx = F.col(spec.event_type), F.col(spec.context)
     price = F.col(spec.price)
 

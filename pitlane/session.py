@@ -84,6 +84,16 @@ def job_dir(spark: SparkSession, job: str, run_id: str | None = None) -> str:
     return path
 
 
+def stored(df: DataFrame, job: str) -> DataFrame:
+    """The frame as Parquet below the shared folder, for plans that read it several times.
+
+    Unlike after ``cut_lineage``, each read takes only the columns and rows that it needs.
+    """
+    path = f"{job_dir(df.sparkSession, job)}/rows"
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialize a frame reliably, so later stages and retries restart from it.
 

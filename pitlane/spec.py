@@ -114,6 +114,8 @@ class EventSpec:
     hour_windows: tuple[int, ...] = EVENT_HOUR_WINDOWS
     half_lives: tuple[int, ...] = EVENT_HALF_LIVES
     recent_events: int = RECENT_EVENTS
+    # Type-context pairs, transitions between types, and type changes.
+    combinations: bool = True
     # Width of the time buckets that split one lead's history across tasks
     # for order-dependent features (lags, positions).
     bucket_seconds: int = 3600
@@ -133,3 +135,5 @@ class BoostingSpec:
 
 
 DEFAULT_EVENT_SPEC = EventSpec()
+# The shorter event block: summaries, the latest event, and the breakdowns by type and context.
+BASIC_EVENT_SPEC = EventSpec(hour_windows=(), half_lives=(), recent_events=0, combinations=False)
