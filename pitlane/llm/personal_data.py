@@ -93,6 +93,20 @@ def proposed_spans(text: str) -> list[tuple[int, int]]:
     return found + list(emails(text))
 
 
+def free_spans(text: str, base: list[Span]) -> list[tuple[int, int]]:
+    """The proposals that overlap no base span, and the digit runs that base spans leave of the others."""
+    found = set()
+    for start, end in proposed_spans(text):
+        taken = sorted((s, e) for _, s, e in base if start < e and s < end)
+        if not taken:
+            found.add((start, end))
+            continue
+        for s, e in [*taken, (end, end)]:
+            found |= {m.span() for m in DIGIT_GROUPS.finditer(text, start, max(start, s)) if len(DIGIT.findall(m[0])) >= LEAST_DIGITS}
+            start = max(start, e)
+    return sorted(found)
+
+
 def features(text: str, start: int, end: int) -> list[int]:
     """Form of a span and what stands around it, as small numbers."""
     span, before, after = text[start:end], text[max(0, start - 24) : start], text[end : end + 1]
@@ -129,10 +143,13 @@ def examples(text: str) -> Iterator[tuple[int, int, str, list[int]]]:
 
 
 class SpanModel:
-    """Boosted trees for each kind, with the probability from which a proposed span is taken."""
+    """Boosted trees for each kind, with the probability from which a proposed span is taken.
+
+    ``texts`` numbers the text of each example from 0. Every third text is held back to set the thresholds.
+    """
 
-    def __init__(self, x: np.ndarray, kinds: np.ndarray) -> None:
-        held = np.arange(len(x)) % 3 == 0
+    def __init__(self, x: np.ndarray, kinds: np.ndarray, texts: np.ndarray) -> None:
+        held = texts % 3 == 0
         self.trees: dict[str, tuple[BoostedTrees, float]] = {}
         for kind in KINDS:
             is_kind = kinds == kind
@@ -152,7 +169,7 @@ class SpanModel:
     def spans(self, text: str) -> list[Span]:
         """The base spans and those the trees add, by kind, then start; added ones overlap no other."""
         base = base_spans(text)
-        places = [p for p in proposed_spans(text) if not any(p[0] < e and s < p[1] for _, s, e in base)] if self.trees else []
+        places = free_spans(text, base) if self.trees else []
         if not places:
             return base
         x = np.array([features(text, *p) for p in places])
@@ -207,7 +224,8 @@ def learn(df: DataFrame, most_texts: int = TRAINING_TEXTS, kind_texts: int = KIN
     schema = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("end", pa.int64()), ("kind", pa.string()), ("x", pa.list_(pa.int32()))])
     found = training_texts(df, most_texts, kind_texts).mapInArrow(batches, "doc_id bigint, start bigint, end bigint, kind string, x array<int>").toPandas()
     found = found.sort_values(["doc_id", "start", "end", "kind"])
-    return SpanModel(np.array(found.x.tolist(), np.int64).reshape(len(found), FEATURES), found.kind.to_numpy())
+    x = np.array(found.x.tolist(), np.int64).reshape(len(found), FEATURES)
+    return SpanModel(x, found.kind.to_numpy(), found.doc_id.factorize(use_na_sentinel=False)[0])
 
 
 def span_text(spans: list[Span]) -> str:

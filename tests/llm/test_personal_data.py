@@ -88,3 +88,13 @@ def test_a_kind_that_is_rare_in_the_table_is_learned(spark):
     assert "phone" in model.trees
     assert model.spans("call 30 12345678 now") == [("phone", 5, 16)]
     assert pd_.training_texts(documents, 500, 20).count() < 700
+
+
+def test_a_number_beside_an_address_is_proposed_and_found(spark):
+    # Invented numbers; none is real.
+    text = "call +1 (555) 010-0000 10.0.0.1 now"
+    base = pd_.base_spans(text)
+    assert base == [("ip", 23, 31)] and (5, 22) in pd_.free_spans(text, base)
+    rows = [(k, f"call +1 (555) {k:03d}-{k * 7919 % 10**4:04d} now, or lot {k * 7919} of 10.0.0.{k % 256} at {k}.{k}.{k * 31}") for k in range(300)]
+    model = pd_.learn(spark.createDataFrame(rows, "doc_id bigint, text string"))
+    assert model.spans(text) == [("ip", 23, 31), ("phone", 5, 22)]
