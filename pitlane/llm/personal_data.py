@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -36,6 +37,8 @@ DIGIT_GROUPS = re.compile(r"[+(]?[0-9]++(?:[ ().-]{1,2}[0-9]++)*+")
 SPELT = re.compile(r"(?<!\w)[\w.]{1,64}+ ?[(\[]at[)\]] ?\w{1,64}+(?: ?[(\[]dot[)\]] ?\w{1,64}+)++")
 #: Ways to spell out the at sign and the dots of an address.
 SPELLINGS = ((" (at) ", " (dot) "), ("(at)", "(dot)"), (" [at] ", " [dot] "), ("[at]", "[dot]"))
+ENDING = re.compile(r"[^\W\d_]+(?=[^\w]*$)")
+WORDS = re.compile(r"[^\W\d_]+")
 LEAST_DIGITS = 7
 HINTS = re.compile(r"(?i)(?:mail|contact)|(?:tel|phone|call|mobile)|(?:card|visa|credit)|(?:ip|host|server)")
 TRAINING_TEXTS = 8_000
@@ -46,7 +49,7 @@ PRECISION = 0.98
 LEAST_PROOF = 20
 SEED = 42
 #: Numbers that describe a proposed span.
-FEATURES = 15
+FEATURES = 18
 
 
 def passes_luhn(digits: str) -> bool:
@@ -115,7 +118,11 @@ def features(text: str, start: int, end: int) -> list[int]:
     signs = [span.count(c) for c in "@+(-. "]
     around = [(0 if not c else 1 if c.isspace() else 2 if c.isalnum() else 3) for c in (before[-1:], after)]
     letters = sum(map(str.isalpha, span))
-    return [letters, sum(groups), len(groups), groups[0], groups[-1], max(groups), *signs, *around, 1 + len(hint[-1][0]) if hint else 0]
+    ending = ENDING.search(span)
+    name = ending[0].lower() if ending else ""
+    # Two small numbers tell most endings apart: the trees see no more than 32 levels of each.
+    code = zlib.crc32(name.encode()) if name else 0
+    return [len(name), code % 31, code // 31 % 31, letters, sum(groups), len(groups), groups[0], groups[-1], max(groups), *signs, *around, 1 + len(hint[-1][0]) if hint else 0]
 
 
 def examples(text: str) -> Iterator[tuple[int, int, str, list[int]]]:
@@ -124,6 +131,7 @@ def examples(text: str) -> Iterator[tuple[int, int, str, list[int]]]:
     The strict pattern finds every address with an at sign, so trees are needed for spelt-out ones alone.
     No check tells which of those are real: they teach nothing themselves, and each strict address is
     learned as it would look spelt out, with some more digits, since a table's addresses may all have few.
+    Ordinary words near it, put together in the same way, show what is no address.
     """
     base = base_spans(text)
     for start, end in proposed_spans(text):
@@ -131,12 +139,14 @@ def examples(text: str) -> Iterator[tuple[int, int, str, list[int]]]:
         if "@" in span:
             at, dot = SPELLINGS[start % len(SPELLINGS)]
             local, domain = span.split("@")
-            local += "7" * (start % 13)
+            digits = "7" * (start % 13)
             before = text[max(0, start - 24) : start]
-            rewritten = before + local + at + domain.replace(".", dot) + text[end : end + 1]
-            match = SPELT.search(rewritten, len(before))
-            if match:
-                yield start, end, "email", features(rewritten, *match.span())
+            words = WORDS.findall(text, end, end + 200)[-3:]
+            for kind, spelt in (("email", local + digits + at + domain.replace(".", dot)), ("", words[0] + digits + at + words[1] + dot + words[2] if len(words) == 3 else "")):
+                rewritten = before + spelt + text[end : end + 1]
+                match = SPELT.search(rewritten, len(before))
+                if match:
+                    yield start, end, kind, features(rewritten, *match.span())
         elif not SPELT.fullmatch(span):
             kind = next((k for k, s, e in base if 2 * (min(e, end) - max(s, start)) > max(e - s, end - start)), "")
             yield start, end, kind, features(text, start, end)

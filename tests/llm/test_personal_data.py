@@ -98,3 +98,13 @@ def test_a_number_beside_an_address_is_proposed_and_found(spark):
     rows = [(k, f"call +1 (555) {k:03d}-{k * 7919 % 10**4:04d} now, or lot {k * 7919} of 10.0.0.{k % 256} at {k}.{k}.{k * 31}") for k in range(300)]
     model = pd_.learn(spark.createDataFrame(rows, "doc_id bigint, text string"))
     assert model.spans(text) == [("ip", 23, 31), ("phone", 5, 22)]
+
+
+def test_ordinary_words_spelt_like_an_address_stay(spark):
+    # Invented people; none is real.
+    names, words = ("ann.lee", "bo", "carla", "d.fox", "eve7"), "we saw the old red car and then a big dog ran over to see her new green house by the lake".split()
+    tail = lambda k: " ".join(words[(k * 7 + j * 5) % len(words)] for j in range(12))
+    rows = [(k, f"write to {names[k % 5]}@{('example', 'mail', 'shop')[k % 3]}.{('com', 'org')[k % 2]} {tail(k)}") for k in range(600)]
+    model = pd_.learn(spark.createDataFrame(rows, "doc_id bigint, text string"))
+    assert model.spans("we meet (at) noon (dot) bring food") == []
+    assert model.spans("ask ann.fox (at) example (dot) com today") == [("email", 4, 34)]
