@@ -3,7 +3,8 @@
 The files are Parquet, so any store that Spark writes to can hold them and any row can be read alone.
 A row holds the ids of consecutive documents, cut into blocks of 256. A block stores its minimum and
 each id's distance from it in so many bits as nine tenths of the distances need; the high bits of the
-others stand in an exception list. The start of every block is kept, so one block can be read alone.
+others stand in an exception list. The start of every block is kept, so one block can be read alone. A
+shard is what one task wrote; its rows say how many ids of the shard come before them.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ BLOCK = 256
 #: Share of a block's ids that the common width must hold.
 COMMON = 0.9
 SCHEMA = (
-    "shard int, part int, doc_ids array<bigint>, sizes array<bigint>, minimums binary, widths binary, "
+    "shard int, first bigint, doc_ids array<bigint>, sizes array<bigint>, minimums binary, widths binary, "
     "block_starts binary, words binary, exception_places binary, exception_bits binary"
 )
 
@@ -108,15 +109,15 @@ def write_token_files(df: DataFrame, path: str, tokenizer_path: str, end_id: int
         model = source.read()
 
     def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, shard, part = encoder(model), TaskContext.get().partitionId(), 0
+        words, shard, first = encoder(model), TaskContext.get().partitionId(), 0
         for batch in rows:
             texts, doc_ids = batch.column("text").to_pylist(), batch.column("doc_id")
             for start, end in text_slices(texts):
                 ids, sizes = words.encode(texts[start:end])
                 ids, sizes = np.insert(ids, np.cumsum(sizes), end_id), sizes + 1
-                row = {"shard": shard, "part": part, "doc_ids": doc_ids.slice(start, end - start).to_pylist(), "sizes": sizes}
+                row = {"shard": shard, "first": first, "doc_ids": doc_ids.slice(start, end - start).to_pylist(), "sizes": sizes}
                 yield pa.RecordBatch.from_pylist([row | pack_ids(ids)], schema=arrow_schema)
-                part += 1
+                first += len(ids)
 
     spark = df.sparkSession
     from pyspark.sql.pandas.types import to_arrow_schema
@@ -132,9 +133,9 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     """
     files = spark.read.schema(SCHEMA).parquet(path)
     size = F.aggregate("sizes", F.lit(0).cast("bigint"), lambda total, x: total + x)
-    # One row for each file part, without ids: as many as the writer had slices of text.
-    parts = files.select("shard", "part", size.alias("size")).orderBy("shard", "part").collect()
-    before = dict(zip(((r.shard, r.part) for r in parts), accumulate((r.size for r in parts), initial=0)))
+    # One total for each task that wrote.
+    shards = files.groupBy("shard").agg(F.sum(size).alias("size")).orderBy("shard").collect()
+    before = dict(zip((r.shard for r in shards), accumulate((r.size for r in shards), initial=0)))
 
     def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in rows:
@@ -142,7 +143,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
                 ends = np.cumsum(row["sizes"])
                 ids = unpack_ids(row, ends[-1])
                 each = [x.tobytes() for x in np.split(ids, ends[:-1])]
-                starts = before[row["shard"], row["part"]] + ends - row["sizes"]
+                starts = before[row["shard"]] + row["first"] + ends - row["sizes"]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(row["doc_ids"], pa.int64()), pa.array(starts, pa.int64()), pa.array(each, pa.binary())],
                     ["doc_id", "start", "ids"],
