@@ -20,6 +20,8 @@ from pitlane.llm.tables import read
 SLICES = 6
 BLOCK_ROWS = 16_384
 QUERY_ROWS = 64
+#: With more index blocks than this, a task takes several, one after the other.
+MOST_TASKS = 20_000
 ALL = np.uint64(0xFFFFFFFFFFFFFFFF)
 
 
@@ -137,32 +139,36 @@ def best_matches(df: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
 
     Both have ``vec_id`` and ``vector`` (whole numbers; missing components of shorter vectors count as 0).
     Queries that share an id count once. Returns ``query_id``, ``rank`` from 1, ``vec_id``, ``score``.
-    Every block of queries meets every block of the index; only a block's best go on.
+    Every block of the index goes to one task once, and all queries follow it there in groups; only a
+    block's best go on.
     """
     blocks = max(1, -(-df.count() // BLOCK_ROWS))
     rows = df.select(F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int").alias("block"), "vec_id", "vector")
     queries = queries.groupBy("vec_id").agg(F.min("vector").alias("vector"))
     groups = max(1, -(-queries.count() // QUERY_ROWS))
-    queries = queries.groupBy(F.pmod(F.xxhash64("vec_id"), F.lit(groups)).alias("_group")).agg(
-        F.collect_list(F.struct("vec_id", "vector")).alias("queries")
-    )
-    asked = queries.select(F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"), "queries")
-    index = rows.groupBy("block").agg(F.collect_list(F.struct("vec_id", "vector")).alias("rows"))
+    together = F.collect_list(F.struct("vec_id", "vector")).alias("vectors")
+    queries = queries.groupBy(F.pmod(F.xxhash64("vec_id"), F.lit(groups)).alias("_group")).agg(together)
+    asked = queries.select(F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"), F.lit(True).alias("asked"), "vectors")
+    index = rows.groupBy("block").agg(together).select("block", F.lit(False).alias("asked"), "vectors")
 
-    def batches(pairs: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def batches(groups: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, block = None, None
-        for batch in pairs:
-            for number, own, asked in zip(*(batch.column(c) for c in ("block", "rows", "queries"))):
-                asked = asked.as_py()
-                if number != held:
-                    own = own.as_py()
-                    width = max(len(r["vector"]) for r in own)
-                    held, block = number, SlicedBlock(np.array([r["vec_id"] for r in own]), _matrix([r["vector"] for r in own], width))
-                wide = _matrix([q["vector"][: block.values.shape[1]] for q in asked], block.values.shape[1])
-                found = block.best(np.array([q["vec_id"] for q in asked]), wide, k)
+        for batch in groups:
+            for number, asked, vectors in zip(*(batch.column(c) for c in ("block", "asked", "vectors"))):
+                number, vectors = number.as_py(), vectors.as_py()
+                ids, values = np.array([v["vec_id"] for v in vectors]), [v["vector"] for v in vectors]
+                if not asked.as_py():
+                    held, block = number, SlicedBlock(ids, _matrix(values, max(map(len, values))))
+                    continue
+                if number != held:  # no row of the index fell into this block
+                    continue
+                width = block.values.shape[1]
+                found = block.best(ids, _matrix([v[:width] for v in values], width), k)
                 yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*found)] or [pa.array([], pa.int64())] * 3, ["query_id", "vec_id", "score"])
 
-    best = index.join(asked, "block").select("block", "rows", "queries").mapInArrow(batches, "query_id bigint, vec_id bigint, score bigint")
+    tasks = min(blocks, MOST_TASKS)
+    each = index.union(asked).repartitionById(tasks, F.pmod("block", F.lit(tasks))).sortWithinPartitions("block", "asked")
+    best = each.mapInArrow(batches, "query_id bigint, vec_id bigint, score bigint")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     ranked = best.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
     return ranked.select("query_id", "rank", "vec_id", "score")
