@@ -1,8 +1,8 @@
 """Document fingerprints that tell how much of one text is in another.
 
-A fingerprint keeps every shingle hash of its text, so likeness is exact for short texts too, and two
-fingerprints can be merged or compared whatever the sizes of their texts. ``sketch`` can also keep just a
-fixed fraction of all possible hashes, for callers who prefer small fingerprints of long texts.
+A fingerprint keeps the shingle hashes of its text below a fixed threshold, the same for all texts. So two
+fingerprints can be merged or compared whatever the sizes of their texts, and they grow with the text. The
+fraction of hashes below the threshold trades size for accuracy; texts of a few words feel it most.
 """
 
 from __future__ import annotations
@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 from pitlane.llm.shingles import ShingleHasher
 from pitlane.llm.tables import read, whole_text
 
-#: One in so many hashes is kept. Texts of a few words need them all.
-SCALE = 1
+#: One in so many hashes is kept. With 1 all are, and likeness is exact.
+SCALE = 2
 
 
 def sketch(hashes: np.ndarray, scale: int = SCALE) -> np.ndarray:
@@ -76,10 +76,11 @@ def with_following(df: DataFrame) -> DataFrame:
     return rows.repartition("part").sortWithinPartitions("part", "extra", "doc_id", "text")
 
 
-def fingerprint_edits(df: DataFrame, share: int = 4) -> DataFrame:
+def fingerprint_edits(df: DataFrame, share: int = 4, scale: int = SCALE) -> DataFrame:
     """Fingerprints of every whole text and of an edited copy, and how near the edit and the next text are.
 
     The copy's last characters, one in ``share``, give way to as many first ones of the next document.
+    Fingerprints keep one shingle hash in ``scale``.
     Returns ``doc_id``, ``n_chars``, ``edited_sha256``, ``fingerprint``, ``edited_fingerprint``,
     ``near_edited``, ``near_next``. A missing text counts as empty. Rows that share a ``doc_id`` follow
     each other by text.
@@ -95,15 +96,15 @@ def fingerprint_edits(df: DataFrame, share: int = 4) -> DataFrame:
             for own, extra, doc_id, text in zip(*columns):
                 if own != part:
                     part, held = own, None
-                    kept = sketch(hasher.hashes(text))
+                    kept = sketch(hasher.hashes(text), scale)
                 elif held is None:  # a second row that follows the group
                     continue
                 else:
-                    kept = sketch(hasher.hashes(text))
+                    kept = sketch(hasher.hashes(text), scale)
                     last_id, last, last_kept = held
                     cut = len(last) // share
                     edited = last[: len(last) - cut] + text[:cut]
-                    edited_kept = sketch(hasher.hashes(edited))
+                    edited_kept = sketch(hasher.hashes(edited), scale)
                     digest = hashlib.sha256(edited.encode()).hexdigest()
                     near = resemblance(last_kept, edited_kept), resemblance(last_kept, kept)
                     out.append((last_id, len(last), digest, as_text(last_kept), as_text(edited_kept), *near))

@@ -38,12 +38,22 @@ def test_sketches_tell_containment_of_very_unequal_texts():
     assert len(np.setdiff1d(np.union1d(*parts), both)) == 0
 
 
-def test_short_texts_have_exact_likeness_and_fingerprints_of_their_own(spark):
+def test_with_every_hash_kept_short_texts_have_exact_likeness_and_fingerprints_of_their_own(spark):
     texts = [" ".join(f"w{k * step % 97}" for k in range(1, 13)) for step in range(1, 41)]
-    rows = fp.fingerprint_edits(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")).orderBy("doc_id").collect()
+    rows = fp.fingerprint_edits(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string"), scale=1).orderBy("doc_id").collect()
     shingles = lambda text: {tuple(text.split()[k : k + 5]) for k in range(len(text.split()) - 4)}
     for row, text, following in zip(rows, texts, texts[1:] + texts[:1]):
         cut = len(text) // 4
         a, b = shingles(text), shingles(text[: len(text) - cut] + following[:cut])
         assert row.near_edited == pytest.approx(len(a & b) / len(a | b))
     assert len({row.fingerprint for row in rows}) == len(texts)
+
+
+def test_the_threshold_halves_fingerprints_and_keeps_likeness_near_the_truth(spark):
+    texts = [" ".join(f"w{k * step % 997}" for k in range(1, 401)) for step in range(1, 41)]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    rough, exact = (fp.fingerprint_edits(documents, scale=s).orderBy("doc_id").collect() for s in (fp.SCALE, 1))
+    size = lambda rows: sum(len(r.fingerprint) for r in rows)
+    assert size(rough) == pytest.approx(size(exact) / fp.SCALE, rel=0.05)
+    errors = [r.near_edited - e.near_edited for r, e in zip(rough, exact)]
+    assert np.abs(errors).max() < 0.12 and abs(np.mean(errors)) < 0.02
