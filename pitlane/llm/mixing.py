@@ -1,6 +1,7 @@
 """Mixing sources to target weights.
 
-Each source's documents form one stream of words, cut into blocks of fixed length. An output shard is a
+Each source's documents form one stream of words, cut into blocks of fixed length, shorter ones for a
+source of few words, so that whole blocks come near its target too. An output shard is a
 row of slots; every slot gets a source and every source's slots get its blocks, both by pseudorandom
 permutations, so the mix needs no sort of the corpus and comes out the same on every run. The counts of
 sources in a shard are a multinomial draw under the condition that the totals meet the targets.
@@ -14,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pitlane.llm.tables import read, whole_text
+from pitlane.operators.row_order import numbered
 from pitlane.session import cut_lineage
 
 #: A word, and a word with the white space after it.
@@ -22,6 +24,8 @@ WORD_AND_SPACE = r"^[\x20\x09-\x0D]*[^\x20\x09-\x0D]+[\x20\x09-\x0D]*|[^\x20\x09
 WEIGHTS = (5, 2, 1)
 MOST_TIMES = 3
 BLOCK_WORDS = 256
+#: A source too small for so many blocks has shorter ones.
+LEAST_BLOCKS = 32
 SHARD_BLOCKS = 4096
 SEED = 42
 ROUNDS = 24
@@ -44,10 +48,11 @@ def permuted(index: Column, size: Column, *keys: Column) -> Column:
     return F.aggregate(turns, index.cast("long"), swapped)
 
 
-def placed(sizes: DataFrame) -> DataFrame:
-    """Adds ``first``, the words of the same source before a row, by a running sum in two steps.
+def placed(sizes: DataFrame, sources: DataFrame) -> DataFrame:
+    """Adds ``first``, the words of the same source before a row, and the source's size, target and block length.
 
-    Rows fall into as many hashed groups as each group has rows, so no source is summed in one task.
+    The running sum has two steps: rows fall into as many hashed groups as each group has rows, so no
+    source is summed in one task. What is known of a source reaches its rows through their groups too.
     """
     groups = max(1, math.isqrt(sizes.count()))
     rows = sizes.withColumn("_group", F.pmod(F.xxhash64("doc_id", F.lit(SEED)), F.lit(groups)))
@@ -56,47 +61,59 @@ def placed(sizes: DataFrame) -> DataFrame:
     totals = totals.select("source", "_group", before(Window.partitionBy("source").orderBy("_group")).alias("_before"))
     inside = Window.partitionBy("source", "_group").orderBy("doc_id", "size", "text_hash")
     rows = rows.withColumn("_inside", before(inside)).alias("r")
+    totals = totals.alias("t").join(sources.alias("s"), F.col("t.source").eqNullSafe(F.col("s.source")))
+    totals = totals.select("t.*", "source_size", "target", "length")
     same = F.col("r.source").eqNullSafe(F.col("t.source")) & (F.col("r._group") == F.col("t._group"))
-    return rows.join(totals.alias("t"), same).select(
-        *(f"r.{c}" for c in sizes.columns), (F.col("_before") + F.col("_inside")).alias("first")
-    )
+    first = (F.col("_before") + F.col("_inside")).alias("first")
+    return rows.join(totals.alias("t"), same).select(*(f"r.{c}" for c in sizes.columns), first, "source_size", "target", "length")
 
 
 def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int = MOST_TIMES) -> DataFrame:
-    """One row for each source: ``source_size``, its ``target`` words, ``blocks`` and ``slots``.
+    """One row for each source: ``source_size``, its ``target`` words, and the ``length`` and number of its ``blocks``
+    and ``slots``.
 
-    Sources in ascending order, a missing one last, take the weights in turn. Targets add up to the size
-    of the corpus; one that would pass ``most`` times its source's size stops there, and the others share
-    the rest by weight.
+    Sources in ascending order, a missing one last, take the weights in turn (``position``). Targets add up
+    to the size of the corpus; one that would pass ``most`` times its source's size stops there, and the
+    others share the rest by weight, until none passes.
     """
-    sources = sizes.groupBy("source").agg(F.sum("size").alias("source_size"))
-    order = Window.orderBy(F.col("source").asc_nulls_last())
-    turn = F.pmod(F.row_number().over(order) - 1, F.lit(len(weights)))
-    sources = sources.withColumn("weight", F.element_at(F.array(*map(F.lit, weights)), turn + 1).cast("double"))
-    # Sources reach their limit in the order of limit by weight. ``share``: words for each unit of weight
-    # if just the sources before this one stop at their limits. It rises up to the right number of them.
-    limit, everything = F.lit(float(most)) * F.col("source_size"), Window.partitionBy()
-    full = everything.orderBy(limit / F.col("weight"), F.col("source").asc_nulls_last())
-    earlier = full.rowsBetween(Window.unboundedPreceding, -1)
-    left = F.sum("source_size").over(everything) - F.coalesce(F.sum(limit).over(earlier), F.lit(0.0))
-    weight_left = F.sum("weight").over(everything) - F.coalesce(F.sum("weight").over(earlier), F.lit(0.0))
-    sources = sources.withColumn("share", left / weight_left)
-    level = F.max("share").over(everything)
-    sources = sources.withColumn("target", F.least(limit, F.col("weight") * level))
-    blocks = F.ceil(F.col("source_size") / F.lit(BLOCK_WORDS))
-    slots = F.when(F.col("source_size") > 0, F.round(F.col("target") * blocks / F.col("source_size")))
-    return sources.select(
-        "source", "source_size", "target", blocks.alias("blocks"), F.coalesce(slots, F.lit(0)).cast("long").alias("slots")
-    )
+    sources = numbered(sizes.groupBy("source").agg(F.sum("size").alias("source_size")), F.col("source").asc_nulls_last())
+    turn = F.pmod(F.col("position") - 1, F.lit(len(weights))).cast("int")
+    weight = F.element_at(F.array(*map(F.lit, weights)), turn + 1).cast("double")
+    sources = cut_lineage(sources.select("*", weight.alias("weight"), (F.col("source_size") * float(most)).alias("limit")))
+    level, stopped = 0.0, -1  # words for each unit of weight, and how many sources stop at their limits
+    while True:
+        stops = F.col("limit") <= F.col("weight") * level
+        now = sources.agg(
+            F.count_if(stops).alias("stopped"),
+            (F.sum("source_size") - F.sum(F.when(stops, F.col("limit")).otherwise(0.0))).alias("left"),
+            F.sum(F.when(~stops, F.col("weight"))).alias("weight"),
+        ).first()
+        if now.stopped == stopped or not now.weight:
+            break
+        level, stopped = now.left / now.weight, now.stopped
+    size, target = F.col("source_size"), F.least(F.col("limit"), F.col("weight") * level)
+    length = F.greatest(F.lit(1), F.least(F.lit(BLOCK_WORDS), F.ceil(size / LEAST_BLOCKS)))
+    sources = sources.select("source", "position", "source_size", target.alias("target"), length.cast("long").alias("length"))
+    sources = sources.withColumn("blocks", F.ceil(size / F.col("length")))
+    slots = F.when(size > 0, F.round(F.col("target") * F.col("blocks") / size)).otherwise(0)
+    return sources.withColumn("slots", slots.cast("long"))
+
+
+def with_offsets(sources: DataFrame) -> DataFrame:
+    """Adds ``offset``, the slots of all sources before one, by a running sum in two steps."""
+    width = max(1, math.isqrt(sources.count()))
+    sources = sources.withColumn("_group", F.floor(F.col("position") / width))
+    before = lambda window: F.coalesce(F.sum("slots").over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    totals = sources.groupBy("_group").agg(F.sum("slots").alias("slots"))
+    totals = totals.select("_group", before(Window.orderBy("_group")).alias("_before"))
+    inside = before(Window.partitionBy("_group").orderBy("position"))
+    return sources.withColumn("_inside", inside).join(totals, "_group").withColumn("offset", F.col("_before") + F.col("_inside"))
 
 
 def mixed_blocks(sources: DataFrame) -> DataFrame:
     """The mix: the ``source`` and ``block`` in each ``slot`` of each ``shard``, and the number of ``all_slots``."""
-    in_order = Window.orderBy(F.col("source").asc_nulls_last())
-    offset = F.sum("slots").over(in_order) - F.col("slots")
-    sources = sources.where("slots > 0").select(
-        "*", offset.alias("offset"), F.sum("slots").over(Window.partitionBy()).alias("all_slots")
-    )
+    slots = sources.agg(F.sum("slots")).first()[0] or 0
+    sources = with_offsets(sources).where("slots > 0").withColumn("all_slots", F.lit(slots).cast("long"))
     spans = sources.withColumn("span", F.explode(F.sequence(F.lit(0), F.floor((F.col("slots") - 1) / SPAN))))
     last = F.least(F.col("span") * SPAN + SPAN, F.col("slots")) - 1
     partitions = int(sources.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -125,13 +142,12 @@ def mix(df: DataFrame) -> tuple[DataFrame, DataFrame]:
     sizes = text.select("doc_id", "source", F.xxhash64("text").alias("text_hash"), F.regexp_count("text", F.lit(WORD)).cast("long").alias("size"))
     sizes = cut_lineage(sizes)
     sources = cut_lineage(source_targets(sizes))
-    joined = placed(sizes).alias("d").join(F.broadcast(sources.alias("s")), F.col("d.source").eqNullSafe(F.col("s.source")))
-    documents = cut_lineage(joined.select("d.*", "source_size", "target"))
+    documents = cut_lineage(placed(sizes, sources))
     pieces = documents.where("size > 0").withColumn(
-        "block", F.explode(F.sequence(F.floor(F.col("first") / BLOCK_WORDS), F.floor((F.col("first") + F.col("size") - 1) / BLOCK_WORDS)))
+        "block", F.explode(F.sequence(F.floor(F.col("first") / F.col("length")), F.floor((F.col("first") + F.col("size") - 1) / F.col("length"))))
     )
-    start = F.greatest(F.col("first"), F.col("block") * BLOCK_WORDS)
-    end = F.least(F.col("first") + F.col("size"), (F.col("block") + 1) * BLOCK_WORDS)
+    start = F.greatest(F.col("first"), F.col("block") * F.col("length"))
+    end = F.least(F.col("first") + F.col("size"), (F.col("block") + 1) * F.col("length"))
     pieces = pieces.select("source", "block", "first", start.alias("start"), (end - start).alias("words")).alias("p")
     slots = mixed_blocks(sources).alias("b")
     same = F.col("b.source").eqNullSafe(F.col("p.source")) & (F.col("b.block") == F.col("p.block"))

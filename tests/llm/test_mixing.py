@@ -47,10 +47,18 @@ def test_sources_meet_their_targets(spark, documents):
     want = targets(sizes)
     for name in sizes:
         assert target[name] == pytest.approx(want[name])
-        assert abs(taken[name] - want[name]) <= max(0.02 * want[name], 2 * mixing.BLOCK_WORDS)
+        assert abs(taken[name] - want[name]) <= max(0.02 * want[name], mixing.BLOCK_WORDS)
     assert sorted(map(tuple, rows)) == sorted(map(tuple, mixing.words_taken(documents.repartition(7)).collect()))
 
 
+def test_small_sources_come_near_their_targets_too(spark):
+    sizes = {"a": 100, "b": 200, "c": 3, "d": 5000, "e": 60_000}
+    rows = [(k, " ".join(["w"] * size), source) for k, (source, size) in enumerate(sizes.items())]
+    for row in mixing.words_taken(spark.createDataFrame(rows, "doc_id bigint, text string, source string")).collect():
+        want = targets(sizes)[rows[row.doc_id][2]]
+        assert row.target == pytest.approx(want) and abs(row.taken - want) <= max(0.04 * want, 1)
+
+
 def test_the_mix_as_documents_has_the_words_taken(spark, documents):
     taken = Counter()
     for row in mixing.words_taken(documents).collect():
