@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitlane.session import cut_lineage
@@ -10,7 +10,7 @@ from pitlane.session import cut_lineage
 ROWS_PER_PART = 33  # bits of a generated row id that count within a partition
 
 
-def numbered(df: DataFrame, *order: str) -> DataFrame:
+def numbered(df: DataFrame, *order: str | Column) -> DataFrame:
     """Adds ``position``, the row's place from 1 on in the whole table by ``order``.
 
     The table is sorted by ranges; a row's place is its place in its range plus the sizes of the ranges
