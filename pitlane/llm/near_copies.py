@@ -6,6 +6,10 @@ still large are split again by places that depend on the bucket, as long as that
 buckets are compared whole, others in parts. Runs repeat until a pair at the threshold is met with the
 wanted probability. Exact copies are joined before, and pairs are confirmed on their shingles, in the
 first bucket they share, so each counts once.
+
+Large groups of texts that are almost the same would still have to be compared pair by pair. But Jaccard
+distance is a metric: two sets whose distances to a third add up to no more than the threshold's are linked.
+So sets of large buckets are measured against one centre, and such pairs are only counted.
 """
 
 from __future__ import annotations
@@ -17,8 +21,9 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from pitlane.llm.components import components
 from pitlane.llm.shingles import ShingleHasher, mixed
@@ -33,7 +38,11 @@ SLACK = 4 * math.sqrt(SIMILARITY * (1 - SIMILARITY) / PLACES)
 BUCKET_ROWS = 1000
 BRANCHES = 3
 DEPTH = 8
-EMPTY = hashlib.blake2b(b"", digest_size=16).digest()
+#: Distances to a centre are in thousandths, rounded up. Two that add up to so many prove a link.
+PROOF = round(1000 * (1 - SIMILARITY))
+FAR = 1000
+#: Ids of documents to look up are sent to every task if they are no more than this (8 MB).
+SENT_IDS = 1_000_000
 
 
 def _key(hashes: np.ndarray) -> bytes:
@@ -66,20 +75,31 @@ def _by(sketch: str, place: Column, *path: Column) -> Column:
     return F.xxhash64(*path, place, F.get(sketch, place))
 
 
-def buckets(sets: DataFrame) -> DataFrame:
-    """``key`` and ``path`` of every bucket with at least two sets; none holds over ``BUCKET_ROWS`` rows.
+def _shared(level: DataFrame) -> DataFrame:
+    """The rows whose ``path`` another row has too, with the ``count`` of its rows."""
+    return cut_lineage(level.join(level.groupBy("path").count().where("count > 1"), "path"))
 
-    A split that leaves more pairs to compare than the bucket has does not pay, as when most of its sets
-    are alike. Such a bucket is cut into chunks, and every two chunks meet in a bucket.
-    """
+
+def first_buckets(sets: DataFrame) -> DataFrame:
+    """``key``, ``path`` and ``count`` of the bucket that a set falls into in each run."""
     runs = math.ceil(math.log(1 - RECALL) / math.log(1 - SIMILARITY))
     starts = F.array(*(_by("sketch", F.lit(run), F.lit(run)) for run in range(runs)))
-    level = sets.select("key", F.explode(starts).alias("path"))
+    return _shared(sets.select("key", F.explode(starts).alias("path")))
+
+
+def buckets(sets: DataFrame, level: DataFrame) -> DataFrame:
+    """``key`` and ``path`` of every bucket with at least two sets; none holds over ``BUCKET_ROWS`` rows.
+
+    ``level`` has the first buckets. A split that leaves more pairs to compare than the bucket has does not
+    pay, as when most of its sets are alike. Such a bucket is cut into chunks that meet two by two. ``home``
+    is the bucket that was cut, or the bucket itself; ``within`` tells whether a set meets those of its own
+    ``chunk`` here.
+    """
     done = []
     for depth in range(DEPTH + 1):
-        sizes = level.groupBy("path").count().where("count > 1")
-        level = cut_lineage(level.join(sizes, "path"))
-        done.append(level.where(F.col("count") <= BUCKET_ROWS).select("key", "path"))
+        level = _shared(level) if depth else level
+        small = level.where(F.col("count") <= BUCKET_ROWS)
+        done.append(small.select("key", "path", F.col("path").alias("home"), F.lit(0).cast("long").alias("chunk"), F.lit(True).alias("within")))
         large = level.where(F.col("count") > BUCKET_ROWS).withColumnRenamed("path", "parent")
         if large.isEmpty():
             break
@@ -89,17 +109,108 @@ def buckets(sets: DataFrame) -> DataFrame:
         pairs = children.groupBy("parent", "count", "path").agg(F.count("*").alias("own")).groupBy("parent", "count").agg(F.sum(F.col("own") * F.col("own")).alias("pairs"))
         pays = (F.col("pairs") < F.col("count") * F.col("count")) & F.lit(depth < DEPTH)
         pays = cut_lineage(pairs.select("parent", pays.alias("pays")))
-        done.append(_chunks(large.join(pays.where("not pays"), "parent")))
+        done.append(_chunks(large.join(pays.where("not pays"), "parent").join(sets.select("key", "centre", "apart"), "key")))
         level = children.join(pays.where("pays"), "parent").select("key", "path")
     return reduce(DataFrame.union, done)
 
 
 def _chunks(large: DataFrame) -> DataFrame:
-    """Buckets for every two of the chunks that a large bucket's sets are dealt to."""
-    chunks = F.ceil(F.col("count") * 2 / BUCKET_ROWS)
-    own = large.select("key", "parent", chunks.alias("chunks"), F.pmod(F.xxhash64("key"), chunks).alias("own"))
-    other = own.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("chunks") - 1))).where("own <> other")
-    return other.select("key", F.xxhash64("parent", F.least("own", "other"), F.greatest("own", "other")).alias("path"))
+    """Buckets for every two of the chunks that a large bucket's sets are dealt to.
+
+    The sets closest to the bucket's commonest centre are its core. They are all linked with each other, so
+    chunks of the core meet only those of the rest.
+    """
+    chunks = lambda rows: F.ceil(rows * 2 / BUCKET_ROWS)
+    large = large.withColumn("tight", F.when(F.col("apart") <= PROOF // 2, F.col("centre")))
+    sizes = large.groupBy("parent", "tight").agg(F.count("*").alias("rows")).groupBy("parent").agg(
+        F.max(F.when(F.col("tight").isNotNull(), F.struct("rows", "tight"))).alias("core"), F.sum("rows").alias("rows")
+    )
+    core_rows = F.coalesce("core.rows", F.lit(0))
+    sizes = sizes.select("parent", F.col("core.tight").alias("core"), chunks(core_rows).alias("cores"), chunks(F.col("rows") - core_rows).alias("others"))
+    rows = large.join(sizes.where("others > 0"), "parent").withColumn("in_core", F.coalesce(F.col("tight") == F.col("core"), F.lit(False)))
+    deal = lambda parts: F.pmod(F.xxhash64("key"), F.greatest(parts, F.lit(1)))
+    own = F.when(F.col("in_core"), deal(F.col("cores"))).otherwise(F.col("cores") + deal(F.col("others")))
+    every = F.col("cores") + F.col("others")
+    met = F.sequence(F.when(F.col("in_core"), F.col("cores")).otherwise(F.lit(0)), every - 1)
+    rows = rows.withColumn("chunk", own).withColumn("other", F.explode(met)).where("chunk <> other")
+    path = F.xxhash64("parent", F.least("chunk", "other"), F.greatest("chunk", "other")).alias("path")
+    within = ~F.col("in_core") & (F.col("other") == F.pmod(F.col("chunk") + 1, every))
+    return rows.select("key", path, F.col("parent").alias("home"), "chunk", within.alias("within"))
+
+
+def with_shingles(df: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Adds ``shingles`` to rows that name a set by its ``key`` and a document ``doc`` that has it.
+
+    Each document's text is split once. Documents that nobody asks for are left out before the texts move,
+    if the ids are few enough to send. A row comes back once for each document with its id and set.
+    """
+    wanted = cut_lineage(wanted)
+    texts, same = df.select("doc_id", whole_text()), F.col("doc_id").eqNullSafe(F.col("doc"))
+    if wanted.count() <= SENT_IDS:
+        texts = texts.join(F.broadcast(wanted.select("doc").distinct()), same, "left_semi")
+    columns = [c for c in wanted.columns if c != "doc"]
+    schema = wanted.select(*columns, F.lit(b"").alias("shingles")).schema
+    arrow_schema = to_arrow_schema(schema)
+
+    def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hasher = ShingleHasher()
+        for batch in rows:
+            out = []
+            for text, asked in zip(batch.column("text"), batch.column("asked").to_pylist()):
+                hashes = hasher.hashes(text.as_py())
+                key = _key(hashes)  # another row may have the same doc_id
+                out += [row | {"shingles": hashes.tobytes()} for row in asked if row["key"] == key]
+            yield pa.RecordBatch.from_pylist(out, schema=arrow_schema)
+
+    asked = wanted.groupBy("doc").agg(F.collect_list(F.struct(*columns)).alias("asked"))
+    return texts.join(asked, same).select("text", "asked").mapInArrow(batches, schema)
+
+
+def _distances(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in rows:
+        apart = []
+        for a, b in zip(batch.column("shingles").to_pylist(), batch.column("centre_shingles").to_pylist()):
+            a, b = np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)
+            both = len(np.intersect1d(a, b, assume_unique=True))
+            every = len(a) + len(b) - both
+            apart.append(-(-1000 * (every - both) // every))
+        yield pa.RecordBatch.from_arrays([batch.column("key"), batch.column("centre"), pa.array(apart, pa.int64())], ["key", "centre", "apart"])
+
+
+def with_centres(df: DataFrame, sets: DataFrame, level: DataFrame) -> DataFrame:
+    """Adds to every set a ``centre``, the key of another set, and how far they are ``apart``.
+
+    Sets that share large buckets mostly share the smallest key in them, which serves as their centre. Any
+    choice gives the same links; a good one saves comparisons. Other sets are on their own.
+    """
+    large = level.where(F.col("count") > BUCKET_ROWS)
+    alone = [F.col("key").alias("centre"), F.lit(FAR).cast("long").alias("apart")]
+    if large.isEmpty():
+        return sets.select("*", *alone)
+    lowest = large.groupBy("path").agg(F.min("key").alias("centre"))
+    members = cut_lineage(large.join(lowest, "path").groupBy("key").agg(F.min("centre").alias("centre")))
+    centres = sets.join(members.select(F.col("centre").alias("key")).distinct(), "key").select("doc", "key")
+    centres = with_shingles(df, centres).dropDuplicates(["key"]).select(F.col("key").alias("centre"), F.col("shingles").alias("centre_shingles"))
+    members = sets.select("doc", "key").join(members, "key").join(centres, "centre")
+    found = with_shingles(df, members).mapInArrow(_distances, "key binary, centre binary, apart bigint").dropDuplicates(["key"])
+    found = found.toDF("key", "_centre", "_apart")
+    return cut_lineage(sets.join(found, "key", "left").select(
+        *sets.columns, F.coalesce("_centre", "key").alias("centre"), F.coalesce("_apart", F.lit(FAR)).alias("apart")
+    ))
+
+
+def proven_links(sets: DataFrame) -> DataFrame:
+    """``key``, ``links`` and ``root`` of the sets that their distance to a centre links with others.
+
+    ``links`` counts the documents of all sets that are so close to the same centre that the link is proven.
+    """
+    near = sets.where(F.col("apart") <= PROOF)
+    sizes = near.groupBy("centre", "apart").agg(F.sum("copies").alias("copies"))  # up to 201 rows a centre
+    every = F.collect_list(F.struct("apart", "copies")).over(Window.partitionBy("centre"))
+    add = lambda total, x: total + F.when(x.apart + F.col("apart") <= PROOF, x.copies).otherwise(0)
+    sizes = sizes.withColumn("every", every).select("centre", "apart", F.aggregate("every", F.lit(0).cast("long"), add).alias("linked"))
+    own = F.when(F.col("apart") * 2 <= PROOF, F.col("copies")).otherwise(0)
+    return near.join(sizes, ["centre", "apart"]).select("key", (F.col("linked") - own).alias("links"), F.col("centre").alias("root"))
 
 
 def overlaps(values: np.ndarray, owners: np.ndarray, rows: int, width: int = 4096) -> np.ndarray:
@@ -116,10 +227,19 @@ def overlaps(values: np.ndarray, owners: np.ndarray, rows: int, width: int = 409
     return total
 
 
-def _met_before(paths: pa.Array, path: int, rows: int) -> np.ndarray:
-    """Which two rows already share a bucket with a smaller number."""
-    values, owners = paths.flatten().to_numpy(), np.repeat(np.arange(rows), paths.value_lengths().to_numpy())
-    return overlaps(values[values < path], owners[values < path], rows) > 0
+def _open_pairs(rows: pa.Table) -> np.ndarray:
+    """Which two rows of a bucket are to be compared in it.
+
+    Not those that share a home with a smaller number, that meet in another bucket of this home, or whose
+    link their distances to a centre prove.
+    """
+    home, homes = rows.column("home")[0].as_py(), rows.column("homes").combine_chunks()
+    values, owners = homes.flatten().to_numpy(), np.repeat(np.arange(len(rows)), homes.value_lengths().to_numpy())
+    met = overlaps(values[values < home], owners[values < home], len(rows)) > 0
+    chunk, within, apart = (rows.column(c).to_numpy() for c in ("chunk", "within", "apart"))
+    centre = np.unique(np.array(rows.column("centre").to_pylist(), object), return_inverse=True)[1]
+    met |= (chunk[:, None] == chunk) & ~within.astype(bool)[:, None]
+    return ~met & ~((centre[:, None] == centre) & (apart[:, None] + apart <= PROOF))
 
 
 def _alike(sketch: np.ndarray) -> np.ndarray:
@@ -134,15 +254,14 @@ def _candidates(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The rows of each bucket whose sketch is near another's that they meet there first."""
     for table, cuts in sorted_groups(rows, "path"):
         sketch = table.column("sketch").combine_chunks().flatten().to_numpy().reshape(-1, PLACES)
-        path, paths = table.column("path").to_numpy(), table.column("paths").combine_chunks()
-        keep = np.zeros(len(path), bool)
-        for start, end in zip(cuts, [*cuts[1:], len(path)]):
+        keep = np.zeros(len(table), bool)
+        for start, end in zip(cuts, [*cuts[1:], len(table)]):
             if end - start > 1:
                 near = np.triu(_alike(sketch[start:end]) >= SIMILARITY - SLACK, 1)
                 if near.any():
-                    near &= ~_met_before(paths[start:end], path[start], end - start)
+                    near &= _open_pairs(table.slice(start, end - start))
                     keep[start:end] = near.any(axis=0) | near.any(axis=1)
-        yield from table.filter(pa.array(keep)).select(["doc", "key", "copies", "path", "paths"]).to_batches()
+        yield from table.filter(pa.array(keep)).drop_columns(["sketch"]).to_batches()
 
 
 def _links(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -150,12 +269,11 @@ def _links(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     that joins it to all sets it is linked with there.
     """
     for table, cuts in sorted_groups(rows, "path"):
-        path, copies = table.column("path").to_numpy(), table.column("copies").to_numpy()
-        keys, paths = table.column("key").to_pylist(), table.column("paths").combine_chunks()
+        keys, copies = table.column("key").to_pylist(), table.column("copies").to_numpy()
         sets = [np.frombuffer(x, np.uint64) for x in table.column("shingles").to_pylist()]
         sizes = np.array([len(s) for s in sets])
         out = []
-        for start, end in zip(cuts, [*cuts[1:], len(path)]):
+        for start, end in zip(cuts, [*cuts[1:], len(table)]):
             own = np.array(list({keys[i]: i for i in range(start, end)}.values()))  # repeated rows come once each
             n, size = len(own), sizes[own]
             if n < 2:
@@ -164,7 +282,7 @@ def _links(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             linked = both >= SIMILARITY * (size[:, None] + size[None] - both) - 1e-3
             np.fill_diagonal(linked, False)
             if linked.any():
-                linked &= ~_met_before(paths.take(pa.array(own)), path[start], n)
+                linked &= _open_pairs(table.take(pa.array(own)))
             roots = np.arange(n)
             while True:  # the smallest row that each can reach
                 lower = np.minimum(roots, np.where(linked, roots[None], n).min(axis=1))
@@ -189,28 +307,15 @@ def near_copies(df: DataFrame) -> DataFrame:
     sets = documents.groupBy("key").agg(F.min("doc_id").alias("doc"), F.count("*").alias("copies"), F.any_value("sketch").alias("sketch"))
     sets = cut_lineage(sets)
     worded = sets.where(F.size("sketch") > 0)
-    paths = buckets(worded).groupBy("key").agg(F.collect_set("path").alias("paths"))
-    rows = worded.join(paths, "key").select("*", F.explode("paths").alias("path")).repartition("path").sortWithinPartitions("path")
-    found = rows.mapInArrow(_candidates, "doc bigint, key binary, copies bigint, path bigint, paths array<bigint>")
-    wanted = found.groupBy("doc").agg(F.collect_list(F.struct("key", "copies", "path", "paths")).alias("wanted"))
-
-    def shingled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher = ShingleHasher()
-        for batch in batches:
-            out = []
-            for text, places in zip(batch.column("text"), batch.column("wanted").to_pylist()):
-                hashes = hasher.hashes(text.as_py())
-                key = _key(hashes)  # another row may have the same doc_id
-                out += [place | {"shingles": hashes.tobytes()} for place in places if place["key"] == key]
-            yield pa.RecordBatch.from_pylist(out, schema=shingle_schema)
-
-    shingle_schema = pa.schema(
-        [("key", pa.binary()), ("copies", pa.int64()), ("path", pa.int64()), ("paths", pa.list_(pa.int64())), ("shingles", pa.binary())]
-    )
-    texts = df.select("doc_id", whole_text()).join(wanted, F.col("doc_id").eqNullSafe(F.col("doc"))).select("text", "wanted")
-    texts = texts.mapInArrow(shingled, "key binary, copies bigint, path bigint, paths array<bigint>, shingles binary")
-    linked = texts.repartition("path").sortWithinPartitions("path", "key").mapInArrow(_links, "key binary, links bigint, root binary")
-    linked = cut_lineage(linked)
+    first = first_buckets(worded)
+    worded = with_centres(df, worded, first)
+    places = cut_lineage(buckets(worded, first))
+    homes = places.groupBy("key").agg(F.collect_set("home").alias("homes"))
+    rows = worded.join(homes, "key").join(places, "key").repartition("path").sortWithinPartitions("path")
+    found = rows.mapInArrow(_candidates, rows.drop("sketch").schema)
+    rows = with_shingles(df, found).repartition("path").sortWithinPartitions("path", "key")
+    linked = rows.mapInArrow(_links, "key binary, links bigint, root binary")
+    linked = cut_lineage(linked.union(proven_links(worded)))
 
     links = linked.groupBy("key").agg(F.sum("links").alias("links"))
     roots = components(linked.select(F.col("key").alias("a"), F.col("root").alias("b"))).withColumnRenamed("node", "key")

@@ -51,6 +51,35 @@ def test_buckets_that_no_split_makes_small(spark, monkeypatch):
     assert {(r.class_id, r.n_links) for r in found} == {(0, 59)} and len(found) == 60
 
 
+def test_large_groups_measured_against_a_centre_equal_comparing_all_pairs(spark, monkeypatch):
+    monkeypatch.setattr(nc, "BUCKET_ROWS", 12)
+    monkeypatch.setattr(nc, "RECALL", 0.99999)
+    rng = random.Random(8)
+    rows = []
+    for group in range(2):
+        text = [f"w{group}x{k}" for k in range(150)]
+        for copy in range(90):
+            changed = list(text)
+            for _ in range(rng.choice((0, 1, 1, 2, 3, 5, 8))):
+                changed[rng.randrange(len(text))] = f"new{rng.randrange(10_000)}"
+            rows.append((len(rows), " ".join(changed)))
+    df = spark.createDataFrame(rows, "doc_id bigint, text string").repartition(3)
+    assert Counter(map(tuple, nc.near_copies(df).collect())) == all_pairs(rows)
+
+
+def test_texts_close_to_their_centre_meet_in_no_bucket(spark, monkeypatch):
+    monkeypatch.setattr(nc, "BUCKET_ROWS", 8)
+    common = " ".join(f"w{k}" for k in range(200))
+    df = spark.createDataFrame([(k, f"{common} end{k}") for k in range(100)], "doc_id bigint, text string")
+    documents = nc.sketches(df)
+    sets = documents.selectExpr("key", "doc_id as doc", "1L as copies", "sketch")
+    first = nc.first_buckets(sets)
+    centred = nc.with_centres(df, sets, first)
+    assert centred.where("apart <= 100").count() == 100
+    assert nc.buckets(centred, first).count() <= 100  # comparing all would take 2400 for each run
+    assert {r.links for r in nc.proven_links(centred).collect()} == {99}
+
+
 def test_odd_and_empty_tables(spark, odd_documents):
     found = nc.near_copies(odd_documents).collect()
     assert len(found) == odd_documents.count()
