@@ -27,7 +27,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from pitlane.llm.components import components
 from pitlane.llm.shingles import ShingleHasher, mixed
-from pitlane.llm.tables import read, sorted_groups, whole_text
+from pitlane.llm.tables import read, small_batches, sorted_groups, whole_text
 from pitlane.session import cut_lineage
 
 SIMILARITY = 0.8
@@ -62,7 +62,7 @@ def sketches(df: DataFrame) -> DataFrame:
 
     def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher, seeds = ShingleHasher(), mixed(np.arange(PLACES, dtype=np.uint64) + np.uint64(1)) | np.uint64(1)
-        for batch in rows:
+        for batch in small_batches(rows):
             sets = [hasher.hashes(t) for t in batch.column("text").to_pylist()]
             found = [_sketch(s, seeds) if len(s) else np.empty(0, np.int32) for s in sets]
             columns = [batch.column("doc_id"), pa.array(map(_key, sets), pa.binary()), pa.array(found, pa.list_(pa.int32()))]
@@ -154,7 +154,7 @@ def with_shingles(df: DataFrame, wanted: DataFrame) -> DataFrame:
 
     def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = ShingleHasher()
-        for batch in rows:
+        for batch in small_batches(rows):
             out = []
             for text, asked in zip(batch.column("text"), batch.column("asked").to_pylist()):
                 hashes = hasher.hashes(text.as_py())
@@ -167,7 +167,7 @@ def with_shingles(df: DataFrame, wanted: DataFrame) -> DataFrame:
 
 
 def _distances(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in rows:
+    for batch in small_batches(rows):
         apart = []
         for a, b in zip(batch.column("shingles").to_pylist(), batch.column("centre_shingles").to_pylist()):
             a, b = np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)
@@ -270,15 +270,16 @@ def _links(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """
     for table, cuts in sorted_groups(rows, "path"):
         keys, copies = table.column("key").to_pylist(), table.column("copies").to_numpy()
-        sets = [np.frombuffer(x, np.uint64) for x in table.column("shingles").to_pylist()]
-        sizes = np.array([len(s) for s in sets])
+        shingles = table.column("shingles")
         out = []
         for start, end in zip(cuts, [*cuts[1:], len(table)]):
             own = np.array(list({keys[i]: i for i in range(start, end)}.values()))  # repeated rows come once each
-            n, size = len(own), sizes[own]
+            n = len(own)
             if n < 2:
                 continue
-            both = overlaps(np.concatenate([sets[i] for i in own]), np.repeat(np.arange(n), size), n)
+            sets = [np.frombuffer(shingles[i].as_buffer(), np.uint64) for i in own.tolist()]
+            size = np.array([len(s) for s in sets])
+            both = overlaps(np.concatenate(sets), np.repeat(np.arange(n), size), n)
             linked = both >= SIMILARITY * (size[:, None] + size[None] - both) - 1e-3
             np.fill_diagonal(linked, False)
             if linked.any():

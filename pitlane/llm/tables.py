@@ -30,6 +30,13 @@ def bounded_sample(df: DataFrame, key: str, rows: int, seed: int) -> DataFrame:
     return df if total <= rows else df.where(hash_fraction(F.col(key), seed) < rows / total)
 
 
+def small_batches(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
+    """The same rows in smaller batches, for callers that turn them into Python objects."""
+    for batch in batches:
+        for start in range(0, len(batch), rows):
+            yield batch.slice(start, rows)
+
+
 def sorted_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[tuple[pa.Table, np.ndarray]]:
     """Tables of whole groups and the first row of each group; the rows must come sorted by ``key``.
 
