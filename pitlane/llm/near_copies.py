@@ -41,8 +41,8 @@ DEPTH = 8
 #: Distances to a centre are in thousandths, rounded up. Two that add up to so many prove a link.
 PROOF = round(1000 * (1 - SIMILARITY))
 FAR = 1000
-#: Ids of documents to look up are sent to every task if they are no more than this (8 MB).
-SENT_IDS = 1_000_000
+#: Ids of documents or sets to look up are sent to every task if they are no more than this.
+SENT_IDS = 500_000
 
 
 def _key(hashes: np.ndarray) -> bytes:
@@ -87,10 +87,16 @@ def first_buckets(sets: DataFrame) -> DataFrame:
     return _shared(sets.select("key", F.explode(starts).alias("path")))
 
 
-def buckets(sets: DataFrame, level: DataFrame) -> DataFrame:
+def _of_buckets(sets: DataFrame, level: DataFrame) -> DataFrame:
+    """The sets in some buckets, stored, so that the sketches of all others stay where they are."""
+    keys = cut_lineage(level.select("key").distinct())
+    return cut_lineage(sets.join(F.broadcast(keys) if keys.count() <= SENT_IDS else keys, "key", "left_semi"))
+
+
+def buckets(sets: DataFrame, level: DataFrame, centres: DataFrame) -> DataFrame:
     """``key`` and ``path`` of every bucket with at least two sets; none holds over ``BUCKET_ROWS`` rows.
 
-    ``level`` has the first buckets. A split that leaves more pairs to compare than the bucket has does not
+    ``level`` has the first buckets, ``centres`` what ``near_centres`` returns. A split that leaves more pairs to compare than the bucket has does not
     pay, as when most of its sets are alike. Such a bucket is cut into chunks that meet two by two. ``home``
     is the bucket that was cut, or the bucket itself; ``within`` tells whether a set meets those of its own
     ``chunk`` here.
@@ -103,13 +109,14 @@ def buckets(sets: DataFrame, level: DataFrame) -> DataFrame:
         large = level.where(F.col("count") > BUCKET_ROWS).withColumnRenamed("path", "parent")
         if large.isEmpty():
             break
+        sets = _of_buckets(sets, large)
         places = [F.pmod(F.xxhash64("parent", F.lit(branch)), F.lit(PLACES)).cast("int") for branch in range(BRANCHES)]
         children = F.array_distinct(F.array(*(_by("sketch", place, F.col("parent")) for place in places)))
         children = large.join(sets.select("key", "sketch"), "key").select("key", "parent", "count", F.explode(children).alias("path"))
         pairs = children.groupBy("parent", "count", "path").agg(F.count("*").alias("own")).groupBy("parent", "count").agg(F.sum(F.col("own") * F.col("own")).alias("pairs"))
         pays = (F.col("pairs") < F.col("count") * F.col("count")) & F.lit(depth < DEPTH)
         pays = cut_lineage(pairs.select("parent", pays.alias("pays")))
-        done.append(_chunks(large.join(pays.where("not pays"), "parent").join(sets.select("key", "centre", "apart"), "key")))
+        done.append(_chunks(large.join(pays.where("not pays"), "parent").join(centres, "key", "left")))
         level = children.join(pays.where("pays"), "parent").select("key", "path")
     return reduce(DataFrame.union, done)
 
@@ -177,34 +184,33 @@ def _distances(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column("key"), batch.column("centre"), pa.array(apart, pa.int64())], ["key", "centre", "apart"])
 
 
-def with_centres(df: DataFrame, sets: DataFrame, level: DataFrame) -> DataFrame:
-    """Adds to every set a ``centre``, the key of another set, and how far they are ``apart``.
+def near_centres(df: DataFrame, sets: DataFrame, level: DataFrame) -> DataFrame:
+    """``key``, ``centre`` and ``apart``: how far sets of large buckets are from another set, their centre.
 
     Sets that share large buckets mostly share the smallest key in them, which serves as their centre. Any
-    choice gives the same links; a good one saves comparisons. Other sets are on their own.
+    choice gives the same links; a good one saves comparisons. Sets whose sketch is far from their centre's
+    are left out.
     """
     large = level.where(F.col("count") > BUCKET_ROWS)
-    alone = [F.col("key").alias("centre"), F.lit(FAR).cast("long").alias("apart")]
     if large.isEmpty():
-        return sets.select("*", *alone)
+        return df.sparkSession.createDataFrame([], "key binary, centre binary, apart bigint")
     lowest = large.groupBy("path").agg(F.min("key").alias("centre"))
-    members = cut_lineage(large.join(lowest, "path").groupBy("key").agg(F.min("centre").alias("centre")))
-    centres = sets.join(members.select(F.col("centre").alias("key")).distinct(), "key").select("doc", "key")
-    centres = with_shingles(df, centres).dropDuplicates(["key"]).select(F.col("key").alias("centre"), F.col("shingles").alias("centre_shingles"))
-    members = sets.select("doc", "key").join(members, "key").join(centres, "centre")
-    found = with_shingles(df, members).mapInArrow(_distances, "key binary, centre binary, apart bigint").dropDuplicates(["key"])
-    found = found.toDF("key", "_centre", "_apart")
-    return cut_lineage(sets.join(found, "key", "left").select(
-        *sets.columns, F.coalesce("_centre", "key").alias("centre"), F.coalesce("_apart", F.lit(FAR)).alias("apart")
-    ))
-
-
-def proven_links(sets: DataFrame) -> DataFrame:
+    members = large.join(lowest, "path").groupBy("key").agg(F.min("centre").alias("centre"))
+    members = cut_lineage(_of_buckets(sets, large).select("doc", "key", "sketch").join(members, "key"))
+    centres = members.select("doc", "key", "sketch").join(members.select(F.col("centre").alias("key")).distinct(), "key")
+    known = with_shingles(df, centres.select("doc", "key")).dropDuplicates(["key"]).withColumnRenamed("shingles", "centre_shingles")
+    centres = centres.select("key", F.col("sketch").alias("centre_sketch")).join(known, "key").withColumnRenamed("key", "centre")
+    same = F.size(F.filter(F.zip_with("sketch", "centre_sketch", lambda a, b: a == b), lambda x: x))
+    members = members.join(centres, "centre").where(same >= PLACES * (SIMILARITY - SLACK)).drop("sketch", "centre_sketch")
+    return cut_lineage(with_shingles(df, members).mapInArrow(_distances, "key binary, centre binary, apart bigint").dropDuplicates(["key"]))
+
+
+def proven_links(sets: DataFrame, centres: DataFrame) -> DataFrame:
     """``key``, ``links`` and ``root`` of the sets that their distance to a centre links with others.
 
     ``links`` counts the documents of all sets that are so close to the same centre that the link is proven.
     """
-    near = sets.where(F.col("apart") <= PROOF)
+    near = centres.where(F.col("apart") <= PROOF).join(sets.select("key", "copies"), "key")
     sizes = near.groupBy("centre", "apart").agg(F.sum("copies").alias("copies"))  # up to 201 rows a centre
     every = F.collect_list(F.struct("apart", "copies")).over(Window.partitionBy("centre"))
     add = lambda total, x: total + F.when(x.apart + F.col("apart") <= PROOF, x.copies).otherwise(0)
@@ -309,14 +315,15 @@ def near_copies(df: DataFrame) -> DataFrame:
     sets = cut_lineage(sets)
     worded = sets.where(F.size("sketch") > 0)
     first = first_buckets(worded)
-    worded = with_centres(df, worded, first)
-    places = cut_lineage(buckets(worded, first))
-    homes = places.groupBy("key").agg(F.collect_set("home").alias("homes"))
+    centres = near_centres(df, worded, first)
+    places = cut_lineage(buckets(worded, first, centres))
+    homes = places.groupBy("key").agg(F.collect_set("home").alias("homes")).join(centres, "key", "left")
+    homes = homes.select("key", "homes", F.coalesce("centre", "key").alias("centre"), F.coalesce("apart", F.lit(FAR)).alias("apart"))
     rows = worded.join(homes, "key").join(places, "key").repartition("path").sortWithinPartitions("path")
     found = rows.mapInArrow(_candidates, rows.drop("sketch").schema)
     rows = with_shingles(df, found).repartition("path").sortWithinPartitions("path", "key")
     linked = rows.mapInArrow(_links, "key binary, links bigint, root binary")
-    linked = cut_lineage(linked.union(proven_links(worded)))
+    linked = cut_lineage(linked.union(proven_links(worded, centres)))
 
     links = linked.groupBy("key").agg(F.sum("links").alias("links"))
     roots = components(linked.select(F.col("key").alias("a"), F.col("root").alias("b"))).withColumnRenamed("node", "key")

@@ -74,10 +74,10 @@ def test_texts_close_to_their_centre_meet_in_no_bucket(spark, monkeypatch):
     documents = nc.sketches(df)
     sets = documents.selectExpr("key", "doc_id as doc", "1L as copies", "sketch")
     first = nc.first_buckets(sets)
-    centred = nc.with_centres(df, sets, first)
-    assert centred.where("apart <= 100").count() == 100
-    assert nc.buckets(centred, first).count() <= 100  # comparing all would take 2400 for each run
-    assert {r.links for r in nc.proven_links(centred).collect()} == {99}
+    centres = nc.near_centres(df, sets, first)
+    assert centres.where("apart <= 100").count() == 100
+    assert nc.buckets(sets, first, centres).count() <= 100  # comparing all would take 2400 for each run
+    assert {r.links for r in nc.proven_links(sets, centres).collect()} == {99}
 
 
 def test_odd_and_empty_tables(spark, odd_documents):
