@@ -13,6 +13,7 @@ from pitlane.operators.history import point_in_time_history
 from pitlane.operators.tabular import counter_families, counter_parts, tabular_features
 from pitlane.plans import check_queries, event_queries
 from pitlane.plans.matrix import learn_vocabulary, read_vocabulary
+from pitlane.session import stored
 from pitlane.sources import tables
 
 CUTOFF = dt.datetime(2026, 4, 10, 12)
@@ -110,3 +111,15 @@ def test_vocabulary_is_saved(spark, small_dir, tmp_path):
     rows = event_queries.event_vocabulary(spark, small_dir, f"{tmp_path}/v").collect()
     _, _, history = event_queries.load_history(spark, small_dir)
     assert rows and read_vocabulary(spark, f"{tmp_path}/v") == learn_vocabulary(history)
+
+
+def test_event_features_read_the_log_once(spark, small_dir):
+    files = event_queries.event_history_features(spark, small_dir).inputFiles()
+    assert files and all("/history/" in f for f in files)  # the stored history, not the event log
+
+
+def test_rows_stored_together_share_a_file(spark):
+    rows = spark.range(400).select((F.col("id") % 20).alias("k")).repartition(8)
+    placed = stored(rows, "together", together="k").select("k", F.input_file_name().alias("file"))
+    places = placed.groupBy("k").agg(F.count("*").alias("n"), F.countDistinct("file").alias("files"))
+    assert {(r["n"], r["files"]) for r in places.collect()} == {(20, 1)}
