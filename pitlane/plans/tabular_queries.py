@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pitlane import spec as S
 from pitlane.operators import event_features as EF
 from pitlane.operators import tabular
-from pitlane.plans.event_queries import HISTORY_SQL_PRELUDE, load_history
+from pitlane.plans.event_queries import HISTORY_SQL_PRELUDE, load_history, load_stored_history
 from pitlane.plans.matrix import build_feature_matrices
 from pitlane.sources import tables
 
@@ -229,7 +229,7 @@ def tabular_feature_block(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and test matrices with one schema, stacked with a ``split`` column."""
-    train, test, history = load_history(spark, data_dir)
+    train, test, history = load_stored_history(spark, data_dir)
     m = build_feature_matrices(train, test, history)
     a = m.train.drop("target").withColumn("split", F.lit("train"))
     b = m.test.withColumn("split", F.lit("test"))
