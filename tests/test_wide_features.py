@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pitlane.functions.columns import hours_between
 from pitlane.operators import splits
 from pitlane.operators.event_features import wide_event_features
+from pitlane.operators import history as history_operators
 from pitlane.operators.history import point_in_time_history
 from pitlane.operators.tabular import counter_families, counter_parts, tabular_features
 from pitlane.plans import check_queries, event_queries
@@ -123,3 +124,13 @@ def test_rows_stored_together_share_a_file(spark):
     placed = stored(rows, "together", together="k").select("k", F.input_file_name().alias("file"))
     places = placed.groupBy("k").agg(F.count("*").alias("n"), F.countDistinct("file").alias("files"))
     assert {(r["n"], r["files"]) for r in places.collect()} == {(20, 1)}
+
+
+def test_partitions_of_the_history_grow_in_number_with_the_log_not_in_size(spark, monkeypatch):
+    leads = spark.range(7).selectExpr("concat('l', id) AS lead_id", "TIMESTAMP_NTZ'2024-01-02' AS assignment_ts")
+    log = spark.range(300).selectExpr("concat('e', id div 2) AS event_id", "concat('l', (id div 2) % 7) AS lead_id", "TIMESTAMP_NTZ'2024-01-01' AS event_ts")
+    few = point_in_time_history(log, leads)
+    monkeypatch.setattr(history_operators, "ROWS_PER_PARTITION", 10)
+    many = point_in_time_history(log, leads)
+    assert many.rdd.getNumPartitions() == 30 > few.rdd.getNumPartitions()
+    assert sorted(many.collect()) == sorted(few.collect()) and many.count() == 150
