@@ -27,7 +27,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from pitlane.llm.components import components
 from pitlane.llm.shingles import ShingleHasher, mixed
-from pitlane.llm.tables import read, small_batches, sorted_groups, whole_text
+from pitlane.llm.tables import light_batches, read, small_batches, sorted_groups, whole_text
 from pitlane.session import cut_lineage
 
 SIMILARITY = 0.8
@@ -159,15 +159,18 @@ def with_shingles(df: DataFrame, wanted: DataFrame) -> DataFrame:
     schema = wanted.select(*columns, F.lit(b"").alias("shingles")).schema
     arrow_schema = to_arrow_schema(schema)
 
-    def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def answers(rows: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         hasher = ShingleHasher()
         for batch in small_batches(rows):
-            out = []
-            for text, asked in zip(batch.column("text"), batch.column("asked").to_pylist()):
+            for text, asked in zip(batch.column("text"), batch.column("asked")):
                 hashes = hasher.hashes(text.as_py())
-                key = _key(hashes)  # another row may have the same doc_id
-                out += [row | {"shingles": hashes.tobytes()} for row in asked if row["key"] == key]
-            yield pa.RecordBatch.from_pylist(out, schema=arrow_schema)
+                key, shingles = _key(hashes), hashes.tobytes()
+                for row in asked.as_py():
+                    if row["key"] == key:  # another row may have the same doc_id
+                        yield row | {"shingles": shingles}
+
+    def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return light_batches(answers(rows), "shingles", arrow_schema)  # a text may be asked for by many buckets
 
     asked = wanted.groupBy("doc").agg(F.collect_list(F.struct(*columns)).alias("asked"))
     return texts.join(asked, same).select("text", "asked").mapInArrow(batches, schema)
@@ -274,7 +277,7 @@ def _links(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For each set of a bucket that has links: how many documents they lead to, and one end of a chain
     that joins it to all sets it is linked with there.
     """
-    for table, cuts in sorted_groups(rows, "path"):
+    for table, cuts in sorted_groups(small_batches(rows), "path"):
         keys, copies = table.column("key").to_pylist(), table.column("copies").to_numpy()
         shingles = table.column("shingles")
         out = []

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -37,6 +37,19 @@ def small_batches(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterato
             yield batch.slice(start, rows)
 
 
+def light_batches(rows: Iterable[dict], heavy: str, schema: pa.Schema, most_bytes: int = 4_000_000) -> Iterator[pa.RecordBatch]:
+    """Rows as Arrow batches that end once their ``heavy`` values hold ``most_bytes``, however many rows that is."""
+    out, size = [], 0
+    for row in rows:
+        out.append(row)
+        size += len(row[heavy])
+        if size >= most_bytes or len(out) >= 10_000:
+            yield pa.RecordBatch.from_pylist(out, schema=schema)
+            out, size = [], 0
+    if out:
+        yield pa.RecordBatch.from_pylist(out, schema=schema)
+
+
 def sorted_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[tuple[pa.Table, np.ndarray]]:
     """Tables of whole groups and the first row of each group; the rows must come sorted by ``key``.
 
