@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import hashlib
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import reduce
 
 import numpy as np
@@ -145,19 +145,22 @@ def _chunks(large: DataFrame) -> DataFrame:
     return rows.select("key", path, F.col("parent").alias("home"), "chunk", within.alias("within"))
 
 
-def with_shingles(df: DataFrame, wanted: DataFrame) -> DataFrame:
+def with_shingles(df: DataFrame, wanted: DataFrame, then: Callable | None = None, schema: str | None = None) -> DataFrame:
     """Adds ``shingles`` to rows that name a set by its ``key`` and a document ``doc`` that has it.
 
     Each document's text is split once. Documents that nobody asks for are left out before the texts move,
     if the ids are few enough to send. A row comes back once for each document with its id and set.
+
+    ``then`` turns the Arrow batches of these rows into others, of ``schema``, in the same worker: as a step
+    of its own it would need a second worker for each task, and workers keep their memory for later steps.
     """
     wanted = cut_lineage(wanted)
     texts, same = df.select("doc_id", whole_text()), F.col("doc_id").eqNullSafe(F.col("doc"))
     if wanted.count() <= SENT_IDS:
         texts = texts.join(F.broadcast(wanted.select("doc").distinct()), same, "left_semi")
     columns = [c for c in wanted.columns if c != "doc"]
-    schema = wanted.select(*columns, F.lit(b"").alias("shingles")).schema
-    arrow_schema = to_arrow_schema(schema)
+    own_schema = wanted.select(*columns, F.lit(b"").alias("shingles")).schema
+    arrow_schema = to_arrow_schema(own_schema)
 
     def answers(rows: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         hasher = ShingleHasher()
@@ -170,10 +173,11 @@ def with_shingles(df: DataFrame, wanted: DataFrame) -> DataFrame:
                         yield row | {"shingles": shingles}
 
     def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return light_batches(answers(rows), "shingles", arrow_schema)  # a text may be asked for by many buckets
+        found = light_batches(answers(rows), "shingles", arrow_schema)  # a text may be asked for by many buckets
+        return then(found) if then else found
 
     asked = wanted.groupBy("doc").agg(F.collect_list(F.struct(*columns)).alias("asked"))
-    return texts.join(asked, same).select("text", "asked").mapInArrow(batches, schema)
+    return texts.join(asked, same).select("text", "asked").mapInArrow(batches, schema or own_schema)
 
 
 def _distances(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -187,6 +191,11 @@ def _distances(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column("key"), batch.column("centre"), pa.array(apart, pa.int64())], ["key", "centre", "apart"])
 
 
+def distances(df: DataFrame, members: DataFrame) -> DataFrame:
+    """``key``, ``centre`` and ``apart`` of sets that come with the shingles of their centre."""
+    return with_shingles(df, members, _distances, "key binary, centre binary, apart bigint")
+
+
 def near_centres(df: DataFrame, sets: DataFrame, level: DataFrame) -> DataFrame:
     """``key``, ``centre`` and ``apart``: how far sets of large buckets are from another set, their centre.
 
@@ -205,7 +214,7 @@ def near_centres(df: DataFrame, sets: DataFrame, level: DataFrame) -> DataFrame:
     centres = centres.select("key", F.col("sketch").alias("centre_sketch")).join(known, "key").withColumnRenamed("key", "centre")
     same = F.size(F.filter(F.zip_with("sketch", "centre_sketch", lambda a, b: a == b), lambda x: x))
     members = members.join(centres, "centre").where(same >= PLACES * (SIMILARITY - SLACK)).drop("sketch", "centre_sketch")
-    return cut_lineage(with_shingles(df, members).mapInArrow(_distances, "key binary, centre binary, apart bigint").dropDuplicates(["key"]))
+    return cut_lineage(distances(df, members).dropDuplicates(["key"]))
 
 
 def proven_links(sets: DataFrame, centres: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitlane.llm.boosted_trees import BoostedTrees
-from pitlane.llm.tables import hash_fraction, read, whole_text
+from pitlane.llm.tables import hash_fraction, read, small_batches, whole_text
 from pitlane.session import cut_lineage
 
 Span = tuple[str, int, int]
@@ -199,7 +199,7 @@ def training_texts(df: DataFrame, most_texts: int, kind_texts: int) -> DataFrame
     """
 
     def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in rows:
+        for batch in small_batches(rows):
             keys, texts = batch.column("key").to_pylist(), batch.column("text").to_pylist()
             found = [(key, kind) for key, text in zip(keys, texts) for kind in sorted({k for k, _, _ in base_spans(text)})]
             yield pa.RecordBatch.from_pydict({"key": [f[0] for f in found], "kind": [f[1] for f in found]}, schema=schema)
@@ -225,7 +225,7 @@ def learn(df: DataFrame, most_texts: int = TRAINING_TEXTS, kind_texts: int = KIN
     """Learn what personal data looks like from the spans of a bounded sample, see ``training_texts``."""
 
     def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in rows:
+        for batch in small_batches(rows):
             out = []
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
                 out += [dict(zip(schema.names, (doc_id, *example))) for example in examples(text)]
@@ -251,7 +251,7 @@ def find_personal_data(df: DataFrame, model: SpanModel) -> DataFrame:
     """
 
     def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in rows:
+        for batch in small_batches(rows):
             out = []
             for text in batch.column("text").to_pylist():
                 base = base_spans(text)
@@ -279,7 +279,7 @@ def redact(df: DataFrame, model: SpanModel) -> DataFrame:
     """``df`` with the personal data in ``text`` replaced; a missing text stays missing."""
 
     def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in rows:
+        for batch in small_batches(rows):
             texts = [t and redacted(t, model.spans(t)) for t in batch.column("text").to_pylist()]
             yield batch.set_column(batch.schema.get_field_index("text"), "text", pa.array(texts, pa.string()))
 

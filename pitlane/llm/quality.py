@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitlane.llm.tables import bounded_sample, read, whole_text
+from pitlane.llm.tables import bounded_sample, read, small_batches, whole_text
 
 TOKEN = re.compile(r"\w+|[^\w\s]+")
 #: Labelled texts to learn from, at most about so many.
@@ -145,7 +145,7 @@ def score_quality(df: DataFrame, model: QualityModel | None, name: str = "score"
     shared = df.sparkSession.sparkContext.broadcast(model)
 
     def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in rows:
+        for batch in small_batches(rows):
             texts = [t or "" for t in batch.column("text").to_pylist()]
             score = pa.array(shared.value.scores(texts), pa.float64())
             yield pa.RecordBatch.from_arrays([*batch.columns, score], [*batch.schema.names, name])

@@ -88,3 +88,15 @@ def test_odd_and_empty_tables(spark, odd_documents):
         by_class[row.class_id].add(row.doc_id)
     assert {0, 1, 2} in by_class.values() and {4, 5} in by_class.values()
     assert nc.near_copies(odd_documents.limit(0)).collect() == []
+
+
+def test_distances_need_one_python_step(spark, capsys):
+    rows = [(1, "a b c d e f"), (2, "a b c d e g")]
+    df = spark.createDataFrame(rows, "doc_id bigint, text string")
+    sets = nc.sketches(df).selectExpr("key", "doc_id as doc").checkpoint()
+    centre = nc.with_shingles(df, sets.where("doc = 1")).selectExpr("key as centre", "shingles as centre_shingles").checkpoint()
+    found = nc.distances(df, sets.crossJoin(centre))
+    capsys.readouterr()
+    found.explain()
+    assert capsys.readouterr().out.count("MapInArrow") == 1
+    assert sorted(r.apart for r in found.collect()) == [0, 667]  # two shingles each, one in common

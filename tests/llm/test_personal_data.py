@@ -1,5 +1,7 @@
 import re
+from types import SimpleNamespace
 
+import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -108,3 +110,12 @@ def test_ordinary_words_spelt_like_an_address_stay(spark):
     model = pd_.learn(spark.createDataFrame(rows, "doc_id bigint, text string"))
     assert model.spans("we meet (at) noon (dot) bring food") == []
     assert model.spans("ask ann.fox (at) example (dot) com today") == [("email", 4, 34)]
+
+
+def test_texts_are_redacted_in_small_batches():
+    # The mail address is made up for this test.
+    rows = SimpleNamespace(schema=None, mapInArrow=lambda step, schema: step)
+    step = pd_.redact(rows, SimpleNamespace(spans=pd_.base_spans))
+    found = list(step(iter([pa.RecordBatch.from_pydict({"text": ["to ann@example.org", None] * 1000})])))
+    assert max(map(len, found)) <= 500
+    assert pa.Table.from_batches(found).column("text").to_pylist() == ["to [EMAIL]", None] * 1000
